@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.numeric import pct, rnd
 from finpanel.operators.assumptions import add_growth
 from finpanel.operators.ratios import BY_COMPANY, add_profit_lines
-from finpanel.operators.valuation import HORIZON, Case, value_per_share
+from finpanel.operators.valuation import HORIZON, Case, with_value_per_share
 
 POOL_EXCLUDED_YEARS = (2020, 2021, 2022)
 N_DRAWS = 5000
@@ -76,9 +76,10 @@ def bootstrap_values(pool: DataFrame, inputs: DataFrame, n_draws: int = N_DRAWS,
                 [c(f"_p{t}.margin_pct") for t in range(1, horizon + 1)],
                 c("dep_pct"), c("capex_pct"), c("tax_rate"))
     years = F.array(*[c(f"_p{t}.year") for t in range(1, horizon + 1)])
+    df = with_value_per_share(df, case)
     return df.select("company_id", c("draw").cast("int").alias("draw"),
                      years.alias("sampled_years"),
-                     rnd(value_per_share(case), 2).alias("value_per_share"))
+                     rnd(c("value_per_share"), 2).alias("value_per_share"))
 
 
 def bootstrap_summary(values: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.functions.numeric import div, rnd
-from finpanel.operators.valuation import constant_case, value_per_share
+from finpanel.operators.valuation import constant_case, with_value_per_share
 
 WACC_OFFSETS_BP = (-100, -50, 0, 50, 100)
 TG_OFFSETS_BP = (-200, -100, 0, 100, 200)
@@ -31,10 +31,12 @@ def _percent(bp_col: Column) -> Column:
     return bp_col.cast("double") / F.lit(100.0)
 
 
-def _base_value(wacc: Column, tg: Column, growth: Column, margin: Column) -> Column:
+def _with_base_value(df: DataFrame, wacc: Column, tg: Column, growth: Column, margin: Column,
+                     name: str = "value_per_share") -> DataFrame:
+    """Add the base-case value per share (2 places) for the given rates of each row."""
     c = F.col
     case = constant_case(wacc, tg, growth, margin, c("dep_pct"), c("capex_pct"), c("tax_rate"))
-    return rnd(value_per_share(case), 2)
+    return with_value_per_share(df, case, name).withColumn(name, rnd(c(name), 2))
 
 
 def _cells(a: str, b: str, a_offsets, b_offsets) -> Column:
@@ -55,12 +57,13 @@ def wacc_growth_grid(inputs: DataFrame, wacc_offsets=WACC_OFFSETS_BP,
         "_w": bp("wacc") + c("wacc_offset_bp"),
         "_t": bp("tg") + c("tg_offset_bp"),
     })
-    wacc, tg = _percent(c("_w")), _percent(c("_t"))
-    value = F.when(c("_t") < c("_w") - 100, _base_value(wacc, tg, c("growth_base"), c("margin_base")))
+    df = df.withColumns({"_wacc": _percent(c("_w")), "_tg": _percent(c("_t"))})
+    df = _with_base_value(df, c("_wacc"), c("_tg"), c("growth_base"), c("margin_base"), "_value")
+    value = F.when(c("_t") < c("_w") - 100, c("_value"))
     return df.select(
         "company_id", c("wacc_offset_bp").cast("int").alias("wacc_offset_bp"),
         c("tg_offset_bp").cast("int").alias("tg_offset_bp"),
-        wacc.alias("wacc"), tg.alias("tg"), value.alias("value_per_share"))
+        c("_wacc").alias("wacc"), c("_tg").alias("tg"), value.alias("value_per_share"))
 
 
 def growth_margin_grid(inputs: DataFrame, margin_range: DataFrame,
@@ -81,11 +84,11 @@ def growth_margin_grid(inputs: DataFrame, margin_range: DataFrame,
     df = df.withColumns({"growth": growth, "margin": margin})
     outside = F.coalesce((c("margin") < rnd("margin_min", 2)) | (c("margin") > rnd("margin_max", 2)),
                          F.lit(False))
+    df = _with_base_value(df, c("wacc"), c("tg"), c("growth"), c("margin"))
     return df.select(
         "company_id", c("growth_offset_bp").cast("int").alias("growth_offset_bp"),
         c("margin_offset_bp").cast("int").alias("margin_offset_bp"), "growth", "margin",
-        _base_value(c("wacc"), c("tg"), c("growth"), c("margin")).alias("value_per_share"),
-        outside.alias("outside_history"))
+        "value_per_share", outside.alias("outside_history"))
 
 
 def driver_ranking(inputs: DataFrame, step_bp: int = 100) -> DataFrame:
@@ -105,17 +108,27 @@ def driver_ranking(inputs: DataFrame, step_bp: int = 100) -> DataFrame:
         "growth_up": (w, t, g + s, m), "growth_down": (w, t, g - s, m),
         "margin_up": (w, t, g, m + s), "margin_down": (w, t, g, m - s),
     }
-
-    def value(wb: Column, tb: Column, gb: Column, mb: Column) -> Column:
-        v = _base_value(_percent(wb), _percent(tb), _percent(gb), _percent(mb))
-        return F.when(wb > tb, v)
-
-    df = inputs.select("company_id", *[value(*v).alias(k) for k, v in cases.items()])
+    # One row per company and case, all valued by the same model expression.
+    case_rows = F.inline(F.array(*[
+        F.struct(F.lit(k).alias("_case"), wb.alias("_wb"), tb.alias("_tb"), gb.alias("_gb"),
+                 mb.alias("_mb"))
+        for k, (wb, tb, gb, mb) in cases.items()]))
+    df = inputs.select("company_id", "dep_pct", "capex_pct", "tax_rate", "sales0", "nwc0",
+                       "debt0", "cash0", "shares0", case_rows)
+    df = _with_base_value(df, _percent(c("_wb")), _percent(c("_tb")), _percent(c("_gb")),
+                          _percent(c("_mb")), "_v")
+    df = df.withColumn("_v", F.when(c("_wb") > c("_tb"), c("_v")))
+    # Nine values per company come back together as one map; inputs arrive
+    # partitioned by company, so this aggregate is local to each partition.
+    values = df.groupBy("company_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_case", "_v"))).alias("_vals"))
     rows = F.inline(F.array(*[
-        F.struct(F.lit(d).alias("driver"), F.lit(i).alias("_pos"), c("base").alias("base_value"),
-                 c(f"{d}_up").alias("value_up"), c(f"{d}_down").alias("value_down"))
+        F.struct(F.lit(d).alias("driver"), F.lit(i).alias("_pos"),
+                 c("_vals")["base"].alias("base_value"),
+                 c("_vals")[f"{d}_up"].alias("value_up"),
+                 c("_vals")[f"{d}_down"].alias("value_down"))
         for i, d in enumerate(DRIVERS)]))
-    df = df.select("company_id", rows)
+    df = values.select("company_id", rows)
     swing = rnd(F.abs(c("value_up") - c("value_down")), 2)
     df = df.withColumns({
         "swing": swing,

@@ -1,11 +1,11 @@
 """Discounted cash flow valuation per company and scenario.
 
-The forecast is a short fixed horizon, so the model is written once as column
-expressions unrolled over t = 1..n (``forecast_terms``).  The same expressions
-value scenarios, grid cells, driver perturbations and bootstrap draws: each
-case is a row, and no case needs a join, a shuffle or a Python function.
-Yearly forecast rows are produced by exploding the unrolled terms only where
-they are the requested output.
+The forecast is a short fixed horizon, so the model is written once as a
+chain of projections over t = 1..n (``add_forecast`` and ``add_value``).  The
+same projections value scenarios, grid cells, driver perturbations and
+bootstrap draws: each case is a row, and no case needs a join, a shuffle or a
+Python function.  Yearly forecast rows are produced by exploding the per-year
+columns only where they are the requested output.
 
 Rates in the locked assumptions are percentages with two decimals; the model
 uses them as fractions.
@@ -49,71 +49,98 @@ def _positive_part(x: Column) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("double")).when(x > 0, x).otherwise(F.lit(0.0))
 
 
-def forecast_terms(case: Case, sales0: Column, nwc0: Column) -> list[dict[str, Column]]:
-    """Yearly forecast columns for t = 1..n.
+FORECAST_ITEMS = ("growth", "sales", "ebitda", "depreciation", "capex", "ebit", "tax", "nopat",
+                  "nwc", "d_nwc", "fcff", "discount_factor")
+VALUE_ITEMS = ("pv_fcff", "terminal_value", "pv_terminal", "ev", "net_debt", "equity_value",
+               "value_per_share")
+
+
+def add_forecast(df: DataFrame, case: Case, sales0: str = "sales0", nwc0: str = "nwc0",
+                 prefix: str = "_f_") -> DataFrame:
+    """Add the yearly forecast of one case per row as columns ``{prefix}{item}{t}``.
 
     Growth fades linearly from each year's raw growth to terminal growth:
     g_t - (g_t - tg)(t - 1)/(n - 1).  Tax applies to positive EBIT only; NWC
     keeps its anchor share of sales; cash flows are discounted at year end.
+
+    Each year is a separate projection that refers to the previous year's
+    columns by name, so the plan stays linear in the horizon: Catalyst keeps
+    the stages apart rather than copying a year's expression into every
+    later year, and whole-stage codegen stays within its method size.
     """
     n = len(case.growth)
-    wacc, tg = case.wacc / 100, case.tg / 100
-    dep, capex, tax_rate = case.dep / 100, case.capex / 100, case.tax / 100
-    terms = []
-    sales_prev, nwc_prev = sales0, nwc0
+
+    def col(name: str) -> Column:
+        return F.col(f"{prefix}{name}")
+
+    inputs = {"wacc": case.wacc / 100, "tg": case.tg / 100, "dep": case.dep / 100,
+              "capexr": case.capex / 100, "taxr": case.tax / 100}
+    for t in range(1, n + 1):
+        inputs[f"g{t}"] = case.growth[t - 1] / 100
+        inputs[f"m{t}"] = case.margin[t - 1] / 100
+    df = df.withColumns({f"{prefix}{k}": v for k, v in inputs.items()})
+    sales_prev, nwc_prev = F.col(sales0), F.col(nwc0)
     for t in range(1, n + 1):
-        g = case.growth[t - 1] / 100
-        growth = g - (g - tg) * F.lit(float(t - 1)) / F.lit(float(n - 1)) if n > 1 else g
-        m = case.margin[t - 1] / 100
-        sales = sales_prev * (1 + growth)
-        ebitda = sales * m
-        depreciation = sales * dep
-        capex_t = sales * capex
-        ebit = ebitda - depreciation
-        tax = _positive_part(ebit) * tax_rate
-        nopat = ebit - tax
-        nwc = div(sales * nwc0, sales0)
-        d_nwc = nwc - nwc_prev
-        fcff = nopat + depreciation - capex_t - d_nwc
-        discount = F.lit(1.0) / F.pow(1 + wacc, F.lit(float(t)))
-        terms.append({
-            "t": F.lit(t), "growth": growth, "sales": sales, "ebitda": ebitda,
-            "depreciation": depreciation, "capex": capex_t, "ebit": ebit, "tax": tax,
-            "nopat": nopat, "nwc": nwc, "d_nwc": d_nwc, "fcff": fcff, "discount_factor": discount,
+        g = col(f"g{t}")
+        growth = g - (g - col("tg")) * F.lit(float(t - 1)) / F.lit(float(n - 1)) if n > 1 else g
+        df = df.withColumn(f"{prefix}growth{t}", growth)
+        df = df.withColumn(f"{prefix}sales{t}", sales_prev * (1 + col(f"growth{t}")))
+        sales = col(f"sales{t}")
+        df = df.withColumns({
+            f"{prefix}ebitda{t}": sales * col(f"m{t}"),
+            f"{prefix}depreciation{t}": sales * col("dep"),
+            f"{prefix}capex{t}": sales * col("capexr"),
+            f"{prefix}nwc{t}": div(sales * F.col(nwc0), F.col(sales0)),
+            f"{prefix}discount_factor{t}": F.lit(1.0) / F.pow(1 + col("wacc"), F.lit(float(t))),
+        })
+        df = df.withColumn(f"{prefix}ebit{t}", col(f"ebitda{t}") - col(f"depreciation{t}"))
+        df = df.withColumn(f"{prefix}tax{t}", _positive_part(col(f"ebit{t}")) * col("taxr"))
+        df = df.withColumns({
+            f"{prefix}nopat{t}": col(f"ebit{t}") - col(f"tax{t}"),
+            f"{prefix}d_nwc{t}": col(f"nwc{t}") - nwc_prev,
         })
-        sales_prev, nwc_prev = sales, nwc
-    return terms
+        df = df.withColumn(f"{prefix}fcff{t}", col(f"nopat{t}") + col(f"depreciation{t}")
+                           - col(f"capex{t}") - col(f"d_nwc{t}"))
+        sales_prev, nwc_prev = sales, col(f"nwc{t}")
+    return df
 
 
-def value_terms(case: Case, terms: list[dict[str, Column]], debt0: Column, cash0: Column,
-                shares0: Column, unit: float = RUPEES_PER_CRORE) -> dict[str, Column]:
-    """Present value of the forecast plus a perpetuity terminal value, bridged to per share.
+def add_value(df: DataFrame, case: Case, horizon: int, debt0: str = "debt0", cash0: str = "cash0",
+              shares0: str = "shares0", unit: float = RUPEES_PER_CRORE,
+              prefix: str = "_f_") -> DataFrame:
+    """Present value of a forecast from ``add_forecast`` plus a perpetuity terminal value,
+    bridged to per-share value, as columns ``{prefix}{item}``.
 
     NULL when WACC does not exceed terminal growth.
     """
-    wacc, tg = case.wacc / 100, case.tg / 100
-    valid = case.wacc > case.tg
-    pv = terms[0]["fcff"] * terms[0]["discount_factor"]
-    for term in terms[1:]:
-        pv = pv + term["fcff"] * term["discount_factor"]
-    last = terms[-1]
-    tv = F.when(valid, last["fcff"] * (1 + tg) / (wacc - tg))
-    pv_tv = tv * last["discount_factor"]
-    ev = pv + pv_tv
-    net_debt = debt0 - cash0
-    equity = ev - net_debt
-    vps = div(equity * F.lit(unit), shares0)
-    return {"pv_fcff": pv, "terminal_value": tv, "pv_terminal": pv_tv, "ev": ev,
-            "net_debt": net_debt, "equity_value": equity, "value_per_share": vps}
-
-
-def value_per_share(case: Case, inputs_prefix: str = "") -> Column:
-    """Value per share of one case, reading anchor columns from the row."""
-    def c(name: str) -> Column:
-        return F.col(f"{inputs_prefix}{name}")
+    def col(name: str) -> Column:
+        return F.col(f"{prefix}{name}")
 
-    terms = forecast_terms(case, c("sales0"), c("nwc0"))
-    return value_terms(case, terms, c("debt0"), c("cash0"), c("shares0"))["value_per_share"]
+    valid = case.wacc > case.tg
+    pv = col("fcff1") * col("discount_factor1")
+    for t in range(2, horizon + 1):
+        pv = pv + col(f"fcff{t}") * col(f"discount_factor{t}")
+    tv = F.when(valid, col(f"fcff{horizon}") * (1 + col("tg")) / (col("wacc") - col("tg")))
+    df = df.withColumns({f"{prefix}pv_fcff": pv, f"{prefix}terminal_value": tv,
+                         f"{prefix}net_debt": F.col(debt0) - F.col(cash0)})
+    df = df.withColumn(f"{prefix}pv_terminal", col("terminal_value") * col(f"discount_factor{horizon}"))
+    df = df.withColumn(f"{prefix}ev", col("pv_fcff") + col("pv_terminal"))
+    df = df.withColumn(f"{prefix}equity_value", col("ev") - col("net_debt"))
+    return df.withColumn(f"{prefix}value_per_share",
+                         div(col("equity_value") * F.lit(unit), F.col(shares0)))
+
+
+def with_value_per_share(df: DataFrame, case: Case, name: str = "value_per_share") -> DataFrame:
+    """Add the value per share of one case per row as column ``name``.
+
+    The row must carry the anchor columns ``sales0``, ``nwc0``, ``debt0``,
+    ``cash0`` and ``shares0``; working columns are dropped again.
+    """
+    prefix = "_vps_"
+    n = len(case.growth)
+    out = add_value(add_forecast(df, case, prefix=prefix), case, n, prefix=prefix)
+    out = out.withColumn(name, F.col(f"{prefix}value_per_share"))
+    return out.drop(*[c for c in out.columns if c.startswith(prefix)])
 
 
 # ------------------------------------------------------------- inputs
@@ -154,24 +181,24 @@ def _scenario_case(n: int) -> Case:
 
 def dcf_forecast(inputs: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Yearly projection rows per company, scenario and forecast year."""
-    rows = _scenario_rows(inputs)
-    terms = forecast_terms(_scenario_case(horizon), F.col("sales0"), F.col("nwc0"))
-    names = ["t", "growth", "sales", "ebitda", "depreciation", "capex", "ebit", "tax",
-             "nopat", "nwc", "d_nwc", "fcff", "discount_factor"]
-    arr = F.array(*[F.struct(*[term[k].alias(k) for k in names]) for term in terms])
+    rows = add_forecast(_scenario_rows(inputs), _scenario_case(horizon), prefix="_f_")
+    arr = F.array(*[
+        F.struct(F.lit(t).alias("t"), *[F.col(f"_f_{k}{t}").alias(k) for k in FORECAST_ITEMS])
+        for t in range(1, horizon + 1)])
     out = rows.select("company_id", "scenario", "anchor_year", F.inline(arr))
     return out.select("company_id", "scenario", F.col("t").cast("int").alias("t"),
-                      (F.col("anchor_year") + F.col("t")).cast("int").alias("year"), *names[1:])
+                      (F.col("anchor_year") + F.col("t")).cast("int").alias("year"),
+                      *FORECAST_ITEMS)
 
 
 def dcf_valuation(inputs: DataFrame, horizon: int = HORIZON,
                   unit: float = RUPEES_PER_CRORE) -> DataFrame:
     """Enterprise value, equity bridge and value per share per company and scenario."""
-    rows = _scenario_rows(inputs)
     case = _scenario_case(horizon)
-    terms = forecast_terms(case, F.col("sales0"), F.col("nwc0"))
-    vals = value_terms(case, terms, F.col("debt0"), F.col("cash0"), F.col("shares0"), unit)
-    return rows.select("company_id", "scenario", *[v.alias(k) for k, v in vals.items()])
+    rows = add_forecast(_scenario_rows(inputs), case, prefix="_f_")
+    rows = add_value(rows, case, horizon, unit=unit, prefix="_f_")
+    return rows.select("company_id", "scenario",
+                       *[F.col(f"_f_{k}").alias(k) for k in VALUE_ITEMS])
 
 
 # ------------------------------------------------------------ preflight
