@@ -18,7 +18,7 @@ from finpanel.plans import jobs
 from finpanel.plans.pipeline import Pipeline
 from finpanel.session import scratch_dir
 from finpanel.sources import registry, star
-from finpanel.sources.tables import read_table, table_path
+from finpanel.sources.tables import read_table, table_glob, table_path
 from finpanel.streaming import statement_stream
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def statement_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def statement_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     state = scratch_dir(spark, "statement_stream")
     q = statement_stream.start_statement_stream(
-        spark, table_path(root, "statement_lines"), state)
+        spark, table_glob(root, "statement_lines"), state)
     q.awaitTermination()
     return statement_stream.read_maintained_panel(spark, state)
 

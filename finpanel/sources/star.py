@@ -105,7 +105,9 @@ def create_star_tables(spark: SparkSession, root: str) -> None:
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     tables = {"companies": COMPANY_SCHEMA, **FACT_TABLES}
-    return {name: read_stored(spark, f"{root}/{name}").select(*schema.fieldNames())
+    bucketed = [T.StructField(BUCKET, T.IntegerType())]
+    return {name: read_stored(spark, f"{root}/{name}", T.StructType(schema.fields + bucketed))
+            .select(*schema.fieldNames())
             for name, schema in tables.items()}
 
 

@@ -62,6 +62,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a stored table; with a declared schema an empty table (no data files) reads too."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -88,7 +89,7 @@ def replace_companies(spark: SparkSession, path: str, batch: DataFrame,
         batch.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*cols)
+    stored = read_stored(spark, path, batch.schema).where(F.col(BUCKET).isin(touched)).select(*cols)
     keys = batch.select(key).distinct()
     kept = stored.join(keys, key, "left_anti").select(*cols)
     merged = kept.unionByName(batch)
@@ -111,7 +112,8 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     if not touched:
         return []
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*cols)
+        stored = (read_stored(spark, path, batch.schema).where(F.col(BUCKET).isin(touched))
+                  .select(*cols))
         both = stored.unionByName(batch)
     else:
         both = batch

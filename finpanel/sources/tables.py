@@ -21,6 +21,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob matching the table whether it is one Parquet file or a folder of part files.
+
+    File stream sources take a folder or a glob; a plain file path is refused.
+    """
+    return f"{root.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table of the delivery folder ``root``."""
     return spark.read.parquet(table_path(root, name))
