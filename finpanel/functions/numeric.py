@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Characters stripped from both ends of labels and cell text: ASCII white
 # space plus the no-break and other fixed-width spaces that spreadsheets emit.
-_EDGE_SPACE = r"^[ \t\n\x0B\f\r\u00A0\u2007\u202F\uFEFF]+|[ \t\n\x0B\f\r\u00A0\u2007\u202F\uFEFF]+$"
+EDGE_SPACE = " \t\n\x0b\f\r\u00a0\u2007\u202f\ufeff"
 
 # A plain decimal number: optional sign, digits, optional point and fraction,
 # optional exponent.  Comma grouping, parentheses and words do not match.
@@ -23,8 +23,12 @@ def col_(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove white space (including no-break spaces) from both ends."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Remove white space (including no-break spaces) from both ends.
+
+    A character-set trim, not a regular expression: it runs on every line of
+    the largest table.
+    """
+    return F.btrim(col_(c), F.lit(EDGE_SPACE))
 
 
 def parse_plain_decimal(c: Column | str) -> Column:
