@@ -9,15 +9,18 @@ between order statistics and standard deviations are the sample form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finpanel.functions.numeric import div, flag, pct, rnd
 from finpanel.operators.ratios import (
-    BY_YEAR, COST_LINES, KEY, LATEST_FIRST, SHOCK_YEARS, add_cost_structure, add_profit_lines,
+    COST_LINES, KEY, SHOCK_YEARS, add_cost_structure, add_profit_lines, by_year, latest_first,
 )
 
-RECENT_FIRST = LATEST_FIRST.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def recent_first() -> WindowSpec:
+    """Running frame over a company's rows, latest year first."""
+    return latest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _shock(shock_years) -> Column:
@@ -30,7 +33,7 @@ def growth_pct(sales: Column, previous_sales: Column) -> Column:
 
 
 def add_growth(panel: DataFrame) -> DataFrame:
-    return panel.withColumn("growth", growth_pct(F.col("sales"), F.lag("sales").over(BY_YEAR)))
+    return panel.withColumn("growth", growth_pct(F.col("sales"), F.lag("sales").over(by_year())))
 
 
 def add_margin(df: DataFrame) -> DataFrame:
@@ -53,12 +56,12 @@ def growth_stats(panel: DataFrame, shock_years=SHOCK_YEARS) -> DataFrame:
     """
     shock = _shock(shock_years)
     prev_kept = F.last(F.when(~shock, F.struct(F.col("sales").alias("s"))), ignorenulls=True).over(
-        BY_YEAR.rowsBetween(Window.unboundedPreceding, -1))
+        by_year().rowsBetween(Window.unboundedPreceding, -1))
     df = add_growth(panel).withColumn(
         "growth_ex", F.when(~shock, growth_pct(F.col("sales"), prev_kept["s"])))
     df = df.withColumns({
-        "_k": F.count("growth").over(RECENT_FIRST),
-        "_kx": F.count("growth_ex").over(RECENT_FIRST),
+        "_k": F.count("growth").over(recent_first()),
+        "_kx": F.count("growth_ex").over(recent_first()),
     })
     q = _quantiles("growth", (0.25, 0.5, 0.75))
     out = df.groupBy("company_id").agg(
@@ -79,7 +82,7 @@ def growth_stats(panel: DataFrame, shock_years=SHOCK_YEARS) -> DataFrame:
 
 def margin_stats(panel: DataFrame) -> DataFrame:
     """EBITDA margin summary in percent; the recent mean covers the three latest rows."""
-    df = add_margin(add_profit_lines(panel)).withColumn("_rn", F.row_number().over(LATEST_FIRST))
+    df = add_margin(add_profit_lines(panel)).withColumn("_rn", F.row_number().over(latest_first()))
     q = _quantiles("margin", (0.25, 0.5, 0.75))
     out = df.groupBy("company_id").agg(
         F.avg("margin").alias("margin_mean"),
@@ -180,7 +183,7 @@ def margin_driver(panel: DataFrame, lines=COST_LINES) -> DataFrame:
     negatively) with the change in EBITDA margin; the first listed line wins ties."""
     df = add_cost_structure(add_profit_lines(panel), lines)
     def change(c: str) -> Column:
-        return F.col(c) - F.lag(c).over(BY_YEAR)
+        return F.col(c) - F.lag(c).over(by_year())
 
     df = df.select("company_id", change("ebitda_margin_pct").alias("d_margin"),
                    *[change(f"{line}_pct_sales").alias(f"d_{line}") for line in lines])
@@ -199,7 +202,7 @@ def margin_driver(panel: DataFrame, lines=COST_LINES) -> DataFrame:
 
 def forward_days(ratio_panel: DataFrame, n: int = 3) -> DataFrame:
     """Means of debtor, inventory and payables days over each company's n latest rows."""
-    df = ratio_panel.withColumn("_rn", F.row_number().over(LATEST_FIRST))
+    df = ratio_panel.withColumn("_rn", F.row_number().over(latest_first()))
     def recent(c: str) -> Column:
         return F.avg(F.when(F.col("_rn") <= n, F.col(c)))
 
@@ -217,8 +220,8 @@ def reinvestment_rates(ratio_panel: DataFrame, shock_years=SHOCK_YEARS, n: int =
     df = ratio_panel.withColumns({
         "_capex_pct": pct("capex", "sales"),
         "_dep_pct": pct("depreciation", "sales"),
-        "_rn": F.row_number().over(LATEST_FIRST),
-        "_kept": F.sum(F.when(~shock, 1).otherwise(0)).over(RECENT_FIRST),
+        "_rn": F.row_number().over(latest_first()),
+        "_kept": F.sum(F.when(~shock, 1).otherwise(0)).over(recent_first()),
     })
     recent_kept = ~shock & (F.col("_kept") <= n)
     return df.groupBy("company_id").agg(
@@ -273,7 +276,7 @@ def resolved_inputs(market_inputs: DataFrame, kd: DataFrame, tax: DataFrame) ->
 
 def anchor_rows(df: DataFrame) -> DataFrame:
     """Each company's latest panel row by year (values kept even when missing)."""
-    return (df.withColumn("_rn", F.row_number().over(LATEST_FIRST))
+    return (df.withColumn("_rn", F.row_number().over(latest_first()))
             .where(F.col("_rn") == 1).drop("_rn"))
 
 

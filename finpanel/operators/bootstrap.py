@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.numeric import pct, rnd
 from finpanel.operators.assumptions import add_growth
-from finpanel.operators.ratios import BY_COMPANY, add_profit_lines
+from finpanel.operators.ratios import add_profit_lines, by_company
 from finpanel.operators.valuation import HORIZON, Case, with_value_per_share
 
 POOL_EXCLUDED_YEARS = (2020, 2021, 2022)
@@ -37,7 +37,7 @@ def bootstrap_pool(panel: DataFrame, exclude=POOL_EXCLUDED_YEARS) -> DataFrame:
     df = add_growth(add_profit_lines(panel)).withColumn("margin", pct("ebitda", "sales"))
     df = df.where(~F.col("year").isin(list(exclude))
                   & F.col("growth").isNotNull() & F.col("margin").isNotNull())
-    size = F.count("*").over(BY_COMPANY)
+    size = F.count("*").over(by_company())
     return df.select(
         "company_id", "year", F.col("growth").alias("growth_pct"),
         F.col("margin").alias("margin_pct"), size.alias("pool_size"),

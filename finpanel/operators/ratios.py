@@ -13,16 +13,26 @@ company's panel row with the next lower year, whatever the gap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finpanel.functions.numeric import div, flag, pct, rnd
 
 KEY = ["company_id", "year"]
 
-BY_COMPANY = Window.partitionBy("company_id")
-BY_YEAR = Window.partitionBy("company_id").orderBy("year")
-LATEST_FIRST = Window.partitionBy("company_id").orderBy(F.col("year").desc())
+def by_company() -> WindowSpec:
+    """All of a company's rows."""
+    return Window.partitionBy("company_id")
+
+
+def by_year() -> WindowSpec:
+    """A company's rows in year order."""
+    return Window.partitionBy("company_id").orderBy("year")
+
+
+def latest_first() -> WindowSpec:
+    """A company's rows, latest year first."""
+    return Window.partitionBy("company_id").orderBy(F.col("year").desc())
 
 SHOCK_YEARS = (2020, 2021)
 
@@ -34,7 +44,7 @@ COST_LINES = (
 
 def prev(c: str) -> Column:
     """The value of ``c`` in the company's previous panel row."""
-    return F.lag(c).over(BY_YEAR)
+    return F.lag(c).over(by_year())
 
 
 # ---------------------------------------------------------------- profit lines
@@ -170,8 +180,8 @@ def era_labels(panel: DataFrame, shock_years=SHOCK_YEARS) -> DataFrame:
 
 def outlier_flag(c: str, threshold: float = 1.5) -> Column:
     """|x - company mean| > threshold x company sample std; NULL inputs give false."""
-    mean = F.avg(c).over(BY_COMPANY)
-    std = F.stddev_samp(c).over(BY_COMPANY)
+    mean = F.avg(c).over(by_company())
+    std = F.stddev_samp(c).over(by_company())
     return flag(F.abs(F.col(c) - mean) > F.lit(threshold) * std)
 
 
@@ -224,7 +234,7 @@ def ratio_panel(panel: DataFrame, shock_years=SHOCK_YEARS, anomaly_threshold: fl
 
 def sales_fill(panel: DataFrame) -> DataFrame:
     """Forward-fill missing sales in year order, never backwards."""
-    running = BY_YEAR.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = by_year().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = F.last("sales", ignorenulls=True).over(running)
     return panel.select(
         *KEY,
@@ -264,9 +274,9 @@ def fallback_turnovers(panel: DataFrame) -> DataFrame:
     other_liabilities, else none (NULL turnover and source).
     """
     c = F.col
-    has_credit = F.count("credit_sales").over(BY_COMPANY) > 0
-    has_payables = F.count("payables").over(BY_COMPANY) > 0
-    has_other = F.count("other_liabilities").over(BY_COMPANY) > 0
+    has_credit = F.count("credit_sales").over(by_company()) > 0
+    has_payables = F.count("payables").over(by_company()) > 0
+    has_other = F.count("other_liabilities").over(by_company()) > 0
     df = panel.withColumns({
         "avg_debtors": (c("debtors") + prev("debtors")) / 2,
         "numerator_source": F.when(has_credit, F.lit("credit_sales")).otherwise(F.lit("sales")),

@@ -7,13 +7,15 @@ it, so they reuse the panel's company partitioning without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finpanel.functions.numeric import flag
-from finpanel.operators.ratios import BY_COMPANY, BY_YEAR, KEY, LATEST_FIRST, add_profit_lines
+from finpanel.operators.ratios import KEY, add_profit_lines, by_company, by_year, latest_first
 
-ROCE_DESC = Window.partitionBy("company_id").orderBy(F.col("roce").desc_nulls_last())
+def roce_desc() -> WindowSpec:
+    """A company's rows by ROCE, highest first, NULLs last."""
+    return Window.partitionBy("company_id").orderBy(F.col("roce").desc_nulls_last())
 
 
 # ------------------------------------------------------------- summaries
@@ -99,12 +101,12 @@ def cagr_flags(cagr: DataFrame) -> DataFrame:
 def roce_screen(ratio_panel: DataFrame, threshold: float = 1.0) -> DataFrame:
     """Company years with ROCE above a threshold, beside the company's mean ROCE."""
     return (ratio_panel
-            .select(*KEY, "roce", F.avg("roce").over(BY_COMPANY).alias("mean_roce"))
+            .select(*KEY, "roce", F.avg("roce").over(by_company()).alias("mean_roce"))
             .where(F.col("roce") > threshold))
 
 
 def roce_change_pp() -> Column:
-    return (F.col("roce") - F.lag("roce").over(BY_YEAR)) * 100
+    return (F.col("roce") - F.lag("roce").over(by_year())) * 100
 
 
 def large_roce_changes(ratio_panel: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -120,13 +122,13 @@ def roce_year_rank(ratio_panel: DataFrame) -> DataFrame:
     return ratio_panel.select(
         *KEY, "roce",
         F.row_number().over(by_roce_year).alias("row_num"),
-        F.rank().over(ROCE_DESC).alias("roce_rank"),
+        F.rank().over(roce_desc()).alias("roce_rank"),
     )
 
 
 def roce_bucket_rank(ratio_panel: DataFrame) -> DataFrame:
     """Above-mean ('high') and other ('low') years, ranked by ROCE within each bucket."""
-    df = ratio_panel.select(*KEY, "roce", F.avg("roce").over(BY_COMPANY).alias("mean_roce"))
+    df = ratio_panel.select(*KEY, "roce", F.avg("roce").over(by_company()).alias("mean_roce"))
     df = df.withColumn("bucket", F.when(F.col("roce") > F.col("mean_roce"), F.lit("high"))
                        .otherwise(F.lit("low")))
     in_bucket = Window.partitionBy("company_id", "bucket").orderBy(F.col("roce").desc_nulls_last())
@@ -140,12 +142,12 @@ def roce_quartiles(ratio_panel: DataFrame, n: int = 4) -> DataFrame:
 
 
 def next_year_roce(ratio_panel: DataFrame) -> DataFrame:
-    return ratio_panel.select(*KEY, "roce", F.lead("roce").over(BY_YEAR).alias("next_roce"))
+    return ratio_panel.select(*KEY, "roce", F.lead("roce").over(by_year()).alias("next_roce"))
 
 
 def roce_moving_average(ratio_panel: DataFrame, n: int = 3) -> DataFrame:
     """Trailing mean of ROCE over this and the previous n-1 rows."""
-    trailing = BY_YEAR.rowsBetween(-(n - 1), Window.currentRow)
+    trailing = by_year().rowsBetween(-(n - 1), Window.currentRow)
     return ratio_panel.select(*KEY, "roce", F.avg("roce").over(trailing).alias("avg3"))
 
 
@@ -161,7 +163,7 @@ def roce_trend(ratio_panel: DataFrame, band: float = 3.0) -> DataFrame:
 
 def latest_years(ratio_panel: DataFrame, n: int = 1) -> DataFrame:
     """Each company's n latest panel rows; missing values stay missing."""
-    return (ratio_panel.withColumn("_rn", F.row_number().over(LATEST_FIRST))
+    return (ratio_panel.withColumn("_rn", F.row_number().over(latest_first()))
             .where(F.col("_rn") <= n)
             .select(*KEY, "sales", "ebitda", "debt", "net_profit"))
 

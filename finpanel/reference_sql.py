@@ -53,3 +53,25 @@ def reference_sql(name: str) -> str:
         return sql_body(name)
     ctes = ",\n".join(f"{dep} AS (\n{sql_body(dep).strip()}\n)" for dep in order)
     return f"WITH {ctes}\n{sql_body(name).strip()}"
+
+
+# Query name -> the relation whose SQL states what the query returns.
+QUERY_RELATIONS = {
+    "statement_ingest": "statement_panel",
+    "statement_stream_ingest": "statement_panel",
+    "statement_quarantine": "statement_quarantine",
+    "profit_lines": "profit_lines",
+    "margin_growth": "margin_growth",
+    "era_labels": "era_labels",
+    "safe_inventory_turnover": "safe_inventory_turnover",
+    "peak_sales_year": "peak_sales_year",
+    "cost_structure": "cost_structure",
+    "capex_nwc": "capex_nwc",
+    "effective_tax": "effective_tax",
+    "cost_of_debt": "cost_of_debt",
+}
+
+
+def query_sql() -> dict[str, str]:
+    """Standalone DuckDB SQL per query name, for the queries that have it."""
+    return {q: reference_sql(rel) for q, rel in QUERY_RELATIONS.items()}
