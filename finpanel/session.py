@@ -37,7 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; an error when none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError(
             "no checkpoint folder configured: set spark.checkpoint.dir to a shared folder")
@@ -57,6 +57,10 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint keeps the output partitioning, so per-company steps after it do
     not shuffle again.  Without a configured folder the plan is returned as is.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        spark.sparkContext.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
