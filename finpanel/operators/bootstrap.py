@@ -7,10 +7,12 @@ retried, and no sequential random stream is needed.
 
 Scale notes.  The pool of a company is bounded by its number of fiscal years
 (the panel holds one row per year), so it is gathered into one small array per
-company and each draw picks from it by position: no join per draw.  The
-company rows are spread over the cluster before the draws are generated, and
-the draws stay partitioned by company, so the summary needs no shuffle of the
-draw rows.
+company and each draw picks from it by position: no join per draw.  Draws are
+generated in blocks, and the (company, block) rows are spread over the cluster
+before the draws are exploded, so one company's draws run in several tasks
+and no task generates more than its share.  The summary then groups the
+draw values by company; exact percentiles need every value of a company, which
+is bounded by the number of draws.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ POOL_EXCLUDED_YEARS = (2020, 2021, 2022)
 N_DRAWS = 5000
 SEED = 42
 SMALL_POOL = 5
+DRAWS_PER_BLOCK = 250
 
 
 def bootstrap_pool(panel: DataFrame, exclude=POOL_EXCLUDED_YEARS) -> DataFrame:
@@ -61,24 +64,40 @@ def bootstrap_values(pool: DataFrame, inputs: DataFrame, n_draws: int = N_DRAWS,
     """
     c = F.col
     spark = inputs.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    df = (inputs.join(pool_arrays(pool), "company_id", "inner")
-          .repartition(parts, "company_id"))
-    df = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_draws - 1))).alias("draw"))
+    parts = partitions or max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = -(-n_draws // DRAWS_PER_BLOCK)
+    df = inputs.join(pool_arrays(pool), "company_id", "inner")
+    # Spread the draws before generating them: (company, block) rows are
+    # hashed over a fixed number of partitions.  The key includes the block,
+    # so the exchange is never taken for an existing company partitioning,
+    # and a fixed count keeps adaptive execution from merging the (tiny)
+    # pre-explode input into one task that would then generate every draw.
+    df = (df.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+          .repartition(parts, "company_id", "_block"))
+    first = c("_block") * DRAWS_PER_BLOCK
+    last = F.least(first + DRAWS_PER_BLOCK, F.lit(n_draws)) - 1
+    df = df.select("*", F.explode(F.sequence(first, last)).alias("draw"))
     size = F.size("pool").cast("long")
-    picks = {}
-    for t in range(1, horizon + 1):
-        idx = F.pmod(F.xxhash64(F.lit(seed), c("company_id"), c("draw"), F.lit(t)), size) + 1
-        picks[f"_p{t}"] = F.element_at("pool", idx.cast("int"))
-    df = df.withColumns(picks)
-    case = Case(c("wacc"), c("tg"),
-                [c(f"_p{t}.growth_pct") for t in range(1, horizon + 1)],
-                [c(f"_p{t}.margin_pct") for t in range(1, horizon + 1)],
+    years = range(1, horizon + 1)
+    # The drawn positions, then the drawn pool rows, then their fields as
+    # plain columns: each step is its own projection, so the hash and the
+    # array lookup run once per draw and year, not once per use in the model.
+    df = df.withColumns({
+        f"_i{t}": (F.pmod(F.xxhash64(F.lit(seed), c("company_id"), c("draw"), F.lit(t)), size)
+                   + 1).cast("int")
+        for t in years})
+    df = df.withColumns({f"_p{t}": F.element_at("pool", c(f"_i{t}")) for t in years})
+    df = df.withColumns({
+        **{f"_g{t}": c(f"_p{t}.growth_pct") for t in years},
+        **{f"_m{t}": c(f"_p{t}.margin_pct") for t in years},
+        **{f"_y{t}": c(f"_p{t}.year") for t in years},
+    })
+    case = Case(c("wacc"), c("tg"), [c(f"_g{t}") for t in years], [c(f"_m{t}") for t in years],
                 c("dep_pct"), c("capex_pct"), c("tax_rate"))
-    years = F.array(*[c(f"_p{t}.year") for t in range(1, horizon + 1)])
     df = with_value_per_share(df, case)
     return df.select("company_id", c("draw").cast("int").alias("draw"),
-                     years.alias("sampled_years"),
+                     F.array(*[c(f"_y{t}") for t in years]).alias("sampled_years"),
                      rnd(c("value_per_share"), 2).alias("value_per_share"))
 
 
@@ -87,11 +106,12 @@ def bootstrap_summary(values: DataFrame) -> DataFrame:
     v = F.col("value_per_share")
     qs = F.percentile(v, [0.05, 0.25, 0.5, 0.75, 0.95])
     out = values.groupBy("company_id").agg(
-        F.count("*").alias("n"), F.avg(v).alias("mean"), F.median(v).alias("median"),
+        F.count("*").alias("n"), F.avg(v).alias("mean"),
         F.stddev_pop(v).alias("std"), qs.alias("_q"), F.min(v).alias("min"),
         F.max(v).alias("max"),
         (F.lit(100.0) * F.count_if(v < 0) / F.count("*")).alias("pct_negative"))
+    # The median is the 0.5 percentile, taken from the same exact aggregate.
     return out.select(
-        "company_id", "n", "mean", "median", "std",
+        "company_id", "n", "mean", F.col("_q")[2].alias("median"), "std",
         *[F.col("_q")[i].alias(n) for i, n in enumerate(("p5", "p25", "p50", "p75", "p95"))],
         "min", "max", "pct_negative")
