@@ -69,6 +69,18 @@ QUERY_RELATIONS = {
     "capex_nwc": "capex_nwc",
     "effective_tax": "effective_tax",
     "cost_of_debt": "cost_of_debt",
+    "return_leverage": "return_leverage",
+    "roce_screen": "roce_screen",
+    "large_roce_changes": "large_roce_changes",
+    "roce_trend": "roce_trend",
+    "roce_year_rank": "roce_year_rank",
+    "roce_quartiles": "roce_quartiles",
+    "next_year_roce": "next_year_roce",
+    "roce_moving_average": "roce_moving_average",
+    "roce_bucket_rank": "roce_bucket_rank",
+    "latest_years": "latest_years",
+    "debt_threshold_screen": "debt_threshold_screen",
+    "year_filter": "year_filter",
 }
 
 
