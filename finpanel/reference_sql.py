@@ -81,6 +81,13 @@ QUERY_RELATIONS = {
     "latest_years": "latest_years",
     "debt_threshold_screen": "debt_threshold_screen",
     "year_filter": "year_filter",
+    "turnover_days": "turnover_days",
+    "anomaly_flags": "anomaly_flags",
+    "debtor_basis": "debtor_basis",
+    "fallback_turnovers": "fallback_turnovers",
+    "top_roce_years": "top_roce_years",
+    "income_balance_merge": "income_balance_merge",
+    "period_union": "period_union",
 }
 
 
