@@ -88,6 +88,12 @@ QUERY_RELATIONS = {
     "top_roce_years": "top_roce_years",
     "income_balance_merge": "income_balance_merge",
     "period_union": "period_union",
+    "ratio_summary": "ratio_summary",
+    "era_summary": "era_summary",
+    "cagr_metrics": "cagr_metrics",
+    "cagr_flags": "cagr_flags",
+    "metrics_long": "metrics_long",
+    "sales_fill": "sales_fill",
 }
 
 
