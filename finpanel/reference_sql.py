@@ -94,6 +94,12 @@ QUERY_RELATIONS = {
     "cagr_flags": "cagr_flags",
     "metrics_long": "metrics_long",
     "sales_fill": "sales_fill",
+    "growth_stats": "growth_stats",
+    "margin_stats": "margin_stats",
+    "growth_distribution": "growth_distribution",
+    "scenario_quantiles": "scenario_quantiles",
+    "forward_days": "forward_days",
+    "reinvestment_rates": "reinvestment_rates",
 }
 
 
