@@ -100,6 +100,12 @@ QUERY_RELATIONS = {
     "scenario_quantiles": "scenario_quantiles",
     "forward_days": "forward_days",
     "reinvestment_rates": "reinvestment_rates",
+    "resolved_inputs": "resolved_inputs",
+    "wacc": "wacc",
+    "terminal_growth": "terminal_growth",
+    "locked_assumptions": "locked_assumptions",
+    "preflight_gate": "preflight_gate",
+    "share_count_check": "share_count_check",
 }
 
 
