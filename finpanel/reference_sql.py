@@ -106,6 +106,8 @@ QUERY_RELATIONS = {
     "locked_assumptions": "locked_assumptions",
     "preflight_gate": "preflight_gate",
     "share_count_check": "share_count_check",
+    "exclusion_impact": "exclusion_impact",
+    "margin_driver": "margin_driver",
 }
 
 
