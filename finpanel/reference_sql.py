@@ -108,6 +108,9 @@ QUERY_RELATIONS = {
     "share_count_check": "share_count_check",
     "exclusion_impact": "exclusion_impact",
     "margin_driver": "margin_driver",
+    "income_statement_facts": "income_statement_facts",
+    "balance_sheet_facts": "balance_sheet_facts",
+    "ratio_facts": "ratio_facts",
 }
 
 
