@@ -111,6 +111,9 @@ QUERY_RELATIONS = {
     "income_statement_facts": "income_statement_facts",
     "balance_sheet_facts": "balance_sheet_facts",
     "ratio_facts": "ratio_facts",
+    "star_report": "star_report",
+    "peer_report": "peer_report",
+    "panel_year_lookup": "panel_year_lookup",
 }
 
 
