@@ -21,6 +21,10 @@ from finpanel.sources import registry, star
 from finpanel.sources.tables import read_table, table_glob, table_path
 from finpanel.streaming import statement_stream
 
+# Columns of a check result; the integrity report also reads each check's
+# free-text detail, which the check queries leave out.
+CHECK_COLUMNS = ("company_id", "stage", "check", "passed")
+
 log = logging.getLogger(__name__)
 
 
@@ -334,11 +338,11 @@ def company_synthesis(spark: SparkSession, root: str) -> DataFrame:
 def assumption_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Locked assumptions stored by one run, reconciled against a fresh derivation."""
     stored = _stored(spark, _p(spark, root).locked, "locked_assumptions")
-    return _p(spark, root).reconciliation(stored)
+    return _p(spark, root).reconciliation(stored).select(*CHECK_COLUMNS)
 
 
 def valuation_check(spark: SparkSession, root: str) -> DataFrame:
-    return _p(spark, root).valuation_check
+    return _p(spark, root).valuation_check.select(*CHECK_COLUMNS)
 
 
 def grid_monotonic_check(spark: SparkSession, root: str) -> DataFrame:

@@ -114,6 +114,10 @@ QUERY_RELATIONS = {
     "star_report": "star_report",
     "peer_report": "peer_report",
     "panel_year_lookup": "panel_year_lookup",
+    "dcf_forecast": "dcf_forecast",
+    "dcf_valuation": "dcf_valuation",
+    "implied_multiples": "implied_multiples",
+    "valuation_check": "valuation_check",
 }
 
 
