@@ -118,6 +118,9 @@ QUERY_RELATIONS = {
     "dcf_valuation": "dcf_valuation",
     "implied_multiples": "implied_multiples",
     "valuation_check": "valuation_check",
+    "wacc_growth_grid": "wacc_growth_grid",
+    "growth_margin_grid": "growth_margin_grid",
+    "driver_ranking": "driver_ranking",
 }
 
 
