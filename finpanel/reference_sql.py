@@ -121,6 +121,11 @@ QUERY_RELATIONS = {
     "wacc_growth_grid": "wacc_growth_grid",
     "growth_margin_grid": "growth_margin_grid",
     "driver_ranking": "driver_ranking",
+    "metrics_wide": "metrics_wide",
+    "grid_monotonic_check": "grid_monotonic_check",
+    "ranking_check": "ranking_check",
+    "bootstrap_pool": "bootstrap_pool",
+    "market_comparison": "market_comparison",
 }
 
 
