@@ -130,14 +130,31 @@ def add_value(df: DataFrame, case: Case, horizon: int, debt0: str = "debt0", cas
                          div(col("equity_value") * F.lit(unit), F.col(shares0)))
 
 
+def end_generated_stage(df: DataFrame) -> DataFrame:
+    """Close the whole-stage generated code of ``df``'s plan at this point.
+
+    Each row passes through a one-element ``inline``, a generator Spark runs
+    outside whole-stage code, so the steps before and after it are compiled
+    as separate, smaller methods.  The five-year model fused with the steps
+    that build its cases (for the bootstrap: hashing, picking and unpacking
+    five draws) makes one method too large for the JVM's just-in-time
+    compiler, and that stage ran about eight times slower.  Rows and values
+    are unchanged.
+    """
+    return df.select("*", F.inline(F.array(F.struct(F.lit(0).alias("_stage_end"))))).drop(
+        "_stage_end")
+
+
 def with_value_per_share(df: DataFrame, case: Case, name: str = "value_per_share") -> DataFrame:
     """Add the value per share of one case per row as column ``name``.
 
     The row must carry the anchor columns ``sales0``, ``nwc0``, ``debt0``,
-    ``cash0`` and ``shares0``; working columns are dropped again.
+    ``cash0`` and ``shares0``; working columns are dropped again.  The model
+    starts its own generated stage (``end_generated_stage``).
     """
     prefix = "_vps_"
     n = len(case.growth)
+    df = end_generated_stage(df)
     out = add_value(add_forecast(df, case, prefix=prefix), case, n, prefix=prefix)
     out = out.withColumn(name, F.col(f"{prefix}value_per_share"))
     return out.drop(*[c for c in out.columns if c.startswith(prefix)])
