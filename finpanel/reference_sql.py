@@ -126,6 +126,7 @@ QUERY_RELATIONS = {
     "ranking_check": "ranking_check",
     "bootstrap_pool": "bootstrap_pool",
     "market_comparison": "market_comparison",
+    "capex_check": "capex_check",
 }
 
 

@@ -19,6 +19,9 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.astype("object")
         elif pd.api.types.is_numeric_dtype(s) and not pd.api.types.is_float_dtype(s):
             out[c] = s.astype("Int64")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, (list, np.ndarray))).any():
+            # Arrays compare element by element, in order, whatever container holds them.
+            out[c] = s.map(lambda v: v if v is None else tuple(np.asarray(v).tolist()))
         elif s.dtype == object and s.map(lambda v: hasattr(v, "as_tuple")).any():
             out[c] = s.astype(float)
     return out
