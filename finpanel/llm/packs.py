@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes of a pack and words whose keys a bucket holds; both bound a task's memory.
+#: A pack sends a bucket about PACK_BYTES * BUCKET_WORDS / (all text bytes) keys in one
+#: row: raise both together for a corpus of many terabytes, so that rows stay well filled.
 PACK_BYTES = 8 << 20
 BUCKET_WORDS = 1 << 20
 
@@ -35,7 +37,7 @@ def layout(docs: DataFrame) -> Layout:
     """Numbers of packs and buckets for the volume of ``text``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return Layout(max(2 * tasks, -(-size // PACK_BYTES)), max(4 * tasks, size // 6 // BUCKET_WORDS))
+    return Layout(max(tasks, -(-size // PACK_BYTES)), max(2 * tasks, size // 6 // BUCKET_WORDS))
 
 
 def in_packs(docs: DataFrame, packs: int) -> DataFrame:
