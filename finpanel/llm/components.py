@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links that one task writes, so that a small graph doesn't leave many small files.
+TASK_ROWS = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the links ``a``, ``b``.
@@ -18,15 +21,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         "node != to").distinct().checkpoint()
     before = None
     while before != (state := tied.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()):
-        before = state
-        both = tied.unionByName(tied.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        before, tasks = state, state[0] // TASK_ROWS + 1
+        both = tied.unionByName(tied.select(F.col("to").alias("node"), F.col("node").alias("to"))).coalesce(tasks)
         lowest = both.groupBy("node").agg(F.min("to").alias("low"))
         large = both.where("to > node").join(lowest, "node").select(
-            F.col("to").alias("node"), F.least("low", "node").alias("to"))
+            F.col("to").alias("node"), F.least("low", "node").alias("to")).coalesce(tasks)
         lowest = large.groupBy("node").agg(F.min("to").alias("low"))
         small = large.join(lowest, "node").select(
             F.explode(F.array(F.struct("node", F.col("low").alias("to")),
                               F.struct(F.col("to").alias("node"), F.col("low").alias("to")))).alias("tie"))
-        tied = small.select("tie.*").where("node != to").distinct().checkpoint()
+        tied = small.select("tie.*").where("node != to").coalesce(tasks).distinct().coalesce(tasks).checkpoint()
     roots = tied.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return tied.select("node", F.col("to").alias("component")).unionByName(roots)

@@ -46,14 +46,17 @@ def in_packs(docs: DataFrame, packs: int) -> DataFrame:
                        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The upper half of a key picks its bucket, in the order of the keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
 def ask(pack: int, keys: np.ndarray, notes: np.ndarray, buckets: int, width: type = np.uint64) -> pa.Table:
-    """One row per bucket with the pack's sorted distinct ``keys`` and a note on each.
+    """One row per bucket with the pack's sorted ``keys`` and a note on each.
 
-    The upper half of a key picks the bucket; with ``width`` 32 bits only the
-    lower half travels.
+    With ``width`` 32 bits only the lower half of a key travels.
     """
-    edges = (np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(buckets)
-    cuts = np.searchsorted(keys >> np.uint64(32), edges)
+    cuts = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
     filled = np.flatnonzero(np.diff(cuts))
     cuts = np.append(cuts[filled], len(keys))
 
@@ -72,6 +75,7 @@ def answer(asked: DataFrame, reply: Callable[[np.ndarray, np.ndarray], np.ndarra
     """``reply`` gets all keys and notes that reached a bucket and returns a value for each."""
 
     def bucket_answers(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pack")
         lengths = [len(x.as_buffer()) // width().itemsize for x in table["keys"]]
         keys, noted = (np.frombuffer(b"".join(x.as_buffer() for x in table[name]), kind)
                        for name, kind in (("keys", width), ("notes", notes)))

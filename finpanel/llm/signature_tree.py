@@ -162,8 +162,8 @@ def _links_in_task(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
 
-def _family_links(sets: DataFrame, families: DataFrame) -> DataFrame:
-    """Links that connect what is connected in each family.
+def _linked(sets: DataFrame, families: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the sets that link with another one of their family.
 
     A family of more than ``BLOCK_ROWS`` sets is split into blocks that share its
     first member.  Where blocks don't all end up connected, every two blocks of
@@ -181,18 +181,18 @@ def _family_links(sets: DataFrame, families: DataFrame) -> DataFrame:
                           .otherwise(F.pmod(F.xxhash64("family"), F.lit(tasks))))
               .select("task", "family", "node", F.col("node").alias("component"), "shingles"))
     kind = "a long, b long"
-    links = within.groupBy("task").applyInArrow(_links_in_task, kind).checkpoint()
+    linked = connected_components(within.groupBy("task").applyInArrow(_links_in_task, kind))
     large = placed.where("blocks > 1")
-    if large.isEmpty():
-        return links
-    joined = large.join(connected_components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    if sizes.where("blocks > 1").isEmpty():
+        return linked
+    joined = large.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = joined.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("family")
     across = (joined.join(apart, "family").withColumn("other", F.explode(every)).where("other != block")
               .withColumn("task", F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")))
               .select("task", "family", "node", "component", "shingles"))
-    return links.unionByName(across.groupBy("task").applyInArrow(_links_in_task, kind)).checkpoint()
+    more = across.groupBy("task").applyInArrow(_links_in_task, kind)
+    return connected_components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     near = keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     families = connected_components(near)
-    found = connected_components(_family_links(sets.select("node", "shingles"), families))
+    found = _linked(sets.select("node", "shingles"), families)
     classes = copies.join(found, "node", "left").select(
         F.col("content").alias("_content"), F.coalesce("component", "node").alias("component"))
     return known.join(classes, F.col("content") == F.col("_content"), "left").select(

@@ -99,7 +99,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span's bytes.  Spans must not overlap and be in order."""
+    """A hash of each span's bytes.  Neither starts nor ends may decrease."""
     out = np.empty(len(starts), np.uint64)
     sums = np.zeros(len(_UP) + 1, np.uint64)
     first = 0
@@ -117,6 +117,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(out)
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes from each place on, for up to 2 ** 18 bytes or a little more."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _UP[:len(data)], out=sums[1:])
+    count = max(0, len(data) - size + 1)
+    return mixed((sums[size:] - sums[:count]) * _DOWN[:count])
+
+
 def word_hashes(words: Words) -> np.ndarray:
     return span_hashes(words.data, words.starts, words.ends)
 
