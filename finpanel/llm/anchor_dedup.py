@@ -10,6 +10,7 @@ document has too are joined to maximal exact repeats.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.llm import packs
+from finpanel.llm.carried import packed, result_type, unpacked, with_carried
 from finpanel.llm.texts import Words, split_words, texts_array, window_hashes, word_hashes
 
 WINDOW = 13
@@ -103,7 +105,7 @@ def _in_earlier_pack(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _without_repeats(table: pa.Table, replies: pa.Table) -> pa.Table:
-    """Each document's words that no repeat covers, joined by one space."""
+    """Each text without the words that a repeat covers and the white space behind them."""
     probes = _probes(table)
     words = probes.words
     by_step = [replies.filter(pc.equal(replies["step"], step)) for step in (1, 2)]
@@ -113,39 +115,35 @@ def _without_repeats(table: pa.Table, replies: pa.Table) -> pa.Table:
     change = np.zeros(len(words.starts) + 1, np.int32)
     np.add.at(change, repeats, 1)
     np.add.at(change, repeats + WINDOW, -1)
-    kept = np.cumsum(change[:-1]) == 0
-
-    text_of = words.text_of()
-    stay = np.flatnonzero(kept)
-    joined = stay[:-1][text_of[stay[:-1]] == text_of[stay[1:]]]
-    data = words.data.copy()
-    data[words.ends[joined]] = 0x20
-    edge = np.zeros(len(data) + 1, np.int8)
-    edge[words.starts[stay]] += 1
-    edge[words.ends[stay]] -= 1
-    inside = np.cumsum(edge[:-1], dtype=np.int8) > 0
-    inside[words.ends[joined]] = True
+    gone = np.flatnonzero(np.cumsum(change[:-1]))
+
+    text_of = words.text_of()[gone]
+    starts = words.starts[gone]
+    ends = np.minimum(np.append(words.starts, len(words.data))[gone + 1], words.offsets[text_of + 1])
+    edge = np.zeros(len(words.data) + 1, np.int8)
+    edge[starts] += 1
+    edge[ends] -= 1
     count = len(table)
-    lengths = np.bincount(text_of[stay], words.ends[stay] - words.starts[stay], count) + np.bincount(
-        text_of[joined], minlength=count)
-    return pa.table({
+    lengths = np.diff(words.offsets) - np.bincount(text_of, ends - starts, count).astype(np.int64)
+    return pa.table(with_carried({
         "doc_id": table["doc_id"], "n_words": pa.array(np.diff(words.firsts), pa.int64()),
-        "n_removed": pa.array(np.bincount(text_of[~kept], minlength=count), pa.int64()),
-        "kept_text": texts_array(data[inside], lengths.astype(np.int64)).cast(pa.string())})
+        "n_removed": pa.array(np.bincount(text_of, minlength=count), pa.int64()),
+        "kept_text": texts_array(words.data[np.cumsum(edge[:-1], dtype=np.int8) == 0], lengths).cast(pa.string())
+    }, table))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every document.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A word goes
-    if a window of 13 words covers it that also starts in a document with a
-    smaller id; windows are those of the given texts, not of what is left.  Kept
-    words are joined by one space.  Null and empty texts have no words; rows with
-    the same id don't remove each other's words; a null id counts as the largest.
-    Windows are told apart by 64-bit hashes.
+    ``docs`` needs ``doc_id`` and ``text``; of other columns those named in
+    ``carry`` are returned too.  A word goes, with the white space behind it, if a
+    window of 13 words covers it that also starts in a document with a smaller id;
+    windows are those of the given texts, not of what is left.  Null and empty
+    texts have no words; rows with the same id don't remove each other's words; a
+    null id counts as the largest.  Windows are told apart by 64-bit hashes.
     """
     layout = packs.layout(docs)
-    dealt = packs.in_packs(docs, layout.packs)
+    dealt = packs.in_packs(docs, layout.packs, *packed(carry))
 
     def ask_blocks(table: pa.Table) -> pa.Table:
         return _ask_blocks(table, layout.buckets)
@@ -158,9 +156,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     asked = dealt.groupBy("pack").cogroup(blocks.groupBy("pack")).applyInArrow(ask_windows, packs.ASKED)
     windows = packs.answer(asked, _in_earlier_pack, np.int64)
     replies = blocks.withColumn("step", F.lit(1)).unionByName(windows.withColumn("step", F.lit(2)))
-    return dealt.groupBy("pack").cogroup(replies.groupBy("pack")).applyInArrow(
-        _without_repeats, "doc_id long, n_words long, n_removed long, kept_text string")
+    return unpacked(dealt.groupBy("pack").cogroup(replies.groupBy("pack")).applyInArrow(
+        _without_repeats,
+        result_type(docs, "doc_id long, n_words long, n_removed long, kept_text string", carry)), carry)
 
 
 def repeat_digests(cleaned: DataFrame) -> DataFrame:
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    """The counts and a digest of the kept words joined by one space."""
+    joined = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"))

@@ -7,13 +7,14 @@ document's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.llm.carried import packed, result_type, unpacked, with_carried
 from finpanel.llm.recurrent import Labeller, Network, train
 from finpanel.llm.texts import text_bytes, text_slices
 
@@ -29,7 +30,7 @@ _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training, by the checksum of its id."""
-    return F.crc32(doc_id.cast("string")) % 3 == 1
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,16 +45,17 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return values, _LETTER[values], firsts
 
 
-def fit(docs: DataFrame) -> tuple[Network, list[str]]:
+def fit(docs: DataFrame) -> tuple[Network | None, list[str]]:
     """A network and its labels, from documents with ``text`` and ``lang`` that are neither null.
 
     The sample is drawn by a hash of the text, the same share of each language's
-    documents, and read from a place in the text that the hash picks.
+    documents, and read from a place in the text that the hash picks.  Without any
+    such document there is no network and no label.
     """
     known = docs.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled documents to learn languages from")
+        return None, []
     pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_DOCS / n)))
     start = (pick % F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1) + 1).cast("int")
@@ -66,11 +68,12 @@ def fit(docs: DataFrame) -> tuple[Network, list[str]]:
     return train(values.T, np.repeat(of_text, np.diff(firsts)), letters.T, len(labels)), labels
 
 
-def predict(docs: DataFrame, network: Network, labels: list[str]) -> DataFrame:
+def predict(docs: DataFrame, network: Network | None, labels: list[str], carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the mean probability over the text's letters).
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null
-    text and one without letters are ``und`` with score 0.
+    ``docs`` needs ``doc_id`` and ``text``; of other columns those named in
+    ``carry`` are returned too.  A null text and one without letters are ``und``
+    with score 0, and so are all texts without a network.
     """
     def rows(batch: pa.RecordBatch, labeller: Labeller) -> pa.RecordBatch:
         values, letters, firsts = _segments(*text_bytes(batch["text"]))
@@ -85,8 +88,9 @@ def predict(docs: DataFrame, network: Network, labels: list[str]) -> DataFrame:
         lettered = batch["lettered"].to_numpy(zero_copy_only=False).astype(bool)
         score = np.where(lettered, totals.max(1) / np.maximum(totals.sum(1), 1e-9), 0.0)
         found = [labels[i] if known else UNKNOWN for i, known in zip(best, lettered)]
-        return pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": pa.array(found, pa.string()),
-                                           "score": np.round(np.clip(score, 0, 1), 4)})
+        return pa.RecordBatch.from_pydict(with_carried({
+            "doc_id": batch["doc_id"], "lang_pred": pa.array(found, pa.string()),
+            "score": np.round(np.clip(score, 0, 1), 4)}, batch))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(network)
@@ -95,12 +99,17 @@ def predict(docs: DataFrame, network: Network, labels: list[str]) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.col("text").cast("string")
-    return docs.select("doc_id", text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-                       ).mapInArrow(predicted, f"doc_id {kind}, lang_pred string, score double")
+    read = docs.select("doc_id", text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
+                       *packed(carry))
+    if network is None:
+        unknown = read.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)}).drop("text", "lettered")
+        return unpacked(unknown, carry)
+    return unpacked(read.mapInArrow(predicted, result_type(
+        docs, f"doc_id {kind}, lang_pred string, score double", carry)), carry)
 
 
-def identify(docs: DataFrame) -> DataFrame:
-    """Languages of all documents, learned from those that aren't held out."""
+def identify(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Languages of all documents as by ``predict``, learned from those that aren't ``held_out``."""
     network, labels = fit(docs.where(~held_out(F.col("doc_id"))))
-    return predict(docs, network, labels).select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                                                 "lang_pred", "score")
+    found = predict(docs, network, labels, carry)
+    return found.select("doc_id", held_out(found["doc_id"]).alias("held_out"), *found.columns[1:])

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes of a pack and words whose keys a bucket holds; both bound a task's memory.
@@ -40,10 +40,10 @@ def layout(docs: DataFrame) -> Layout:
     return Layout(max(tasks, -(-size // PACK_BYTES)), max(2 * tasks, size // 6 // BUCKET_WORDS))
 
 
-def in_packs(docs: DataFrame, packs: int) -> DataFrame:
-    """``pack``, ``doc_id`` and ``text`` of every document."""
+def in_packs(docs: DataFrame, packs: int, *more: Column) -> DataFrame:
+    """``pack``, ``doc_id``, ``text`` and ``more`` of every document."""
     return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(packs)).cast("int").alias("pack"),
-                       F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                       F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:

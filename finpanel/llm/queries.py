@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.llm import anchor_dedup, byte_bpe, line_frequency, signature_tree, source_mix, url_cascade
+from finpanel.llm import (anchor_dedup, byte_bpe, language_id, line_frequency, main_text, phrase_fingerprint,
+                          signature_tree, source_mix, suffix_dedup, url_cascade)
 from finpanel.llm.url_cascade import Rule
 from finpanel.sources.tables import read_table
 
@@ -16,6 +17,11 @@ URL_RULES = (Rule("block", "net/"), Rule("allow", "example.net/en/"),
 LISTED_HOST_PARTS = ("ads", "bets", "casino", "pills", "spam")
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, by a network that learned from two thirds of the labelled ones."""
+    return language_id.identify(read_table(spark, root, "documents"))
+
+
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents pass the rules on words, repeats and boilerplate lines, with their counts."""
     return line_frequency.line_quality(read_table(spark, root, "documents"))
@@ -26,11 +32,27 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return byte_bpe.token_digests(byte_bpe.encode_and_decode(read_table(spark, root, "documents")))
 
 
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are."""
+    return phrase_fingerprint.compare_with_next(read_table(spark, root, "documents"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the rest."""
     return anchor_dedup.repeat_digests(anchor_dedup.remove_repeats(read_table(spark, root, "documents")))
 
 
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of each document lie in strings that occur more than once, and a digest of the rest."""
+    return suffix_dedup.repeat_digests(suffix_dedup.remove_repeated_bytes(read_table(spark, root, "documents")))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, root, "pages")
+    return main_text.extract(pages, main_text.fit(pages))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url may be used, by rules and by the list of unwanted hosts."""
     pages = read_table(spark, root, "pages")

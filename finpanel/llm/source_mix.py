@@ -9,9 +9,14 @@ of some of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finpanel.llm import carried
+from finpanel.llm.carried import packed, unpacked
+
 #: Words are what white space separates.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that one window group holds on average, whatever the source's size.
@@ -57,12 +62,12 @@ def water_fill(sources: DataFrame, budget: float = 1.5, max_epochs: float = 2.0)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float = 1.5,
-                max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
+                max_epochs: float = 2.0, seed: int = 17, carry: Sequence[str] = ()) -> DataFrame:
     """How often the mix repeats each document: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` and ``copies``.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``.  All documents of a source
-    are repeated the whole number of times that its target holds its size.  For
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; of other columns those named
+    in ``carry`` are returned too.  All documents of a source are repeated the whole number of times that its target holds its size.  For
     the rest, documents follow each other in a seeded order and get one more copy
     as long as at least half of it fits, so a source misses its target by at most
     half of one document.  Running sums are taken in groups of about
@@ -71,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget:
     A null text has size 0; null sources form one source; an empty table gives
     an empty result.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *packed(carry))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     plan = (water_fill(cyclic_weights(sources, weights), budget, max_epochs)
             .withColumn("_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
@@ -91,6 +96,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget:
     within = (Window.partitionBy("_source", "_group").orderBy("_order", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("_offset") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    return (dealt.join(offsets, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_group") == F.col("_g")))
-            .withColumn("copies", F.col("_whole") + (start + F.col("size") / 2 <= F.col("_extra")).cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies"))
+    mixed = (dealt.join(offsets, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_group") == F.col("_g")))
+             .withColumn("copies", F.col("_whole") + (start + F.col("size") / 2 <= F.col("_extra")).cast("long")))
+    return unpacked(mixed.select("doc_id", "source", "size", "source_size", "target", "copies",
+                                 *([carried.NAME] if carry else [])), carry)
