@@ -60,6 +60,8 @@ def parse_level(names: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.n
         labels = _toss(labels, begins)
     cut = np.zeros(len(symbols), bool)
     cut[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+    # The last symbol of a text has no neighbour to be higher than.
+    cut[begins[1:] - 1] = False
     cut[begins] = True
     starts = np.flatnonzero(cut)
     sizes = np.diff(np.append(starts, len(symbols)))

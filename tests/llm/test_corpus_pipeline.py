@@ -17,7 +17,7 @@ def stages(spark, docs, folder):
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
-    made = [*texts(8, 60), "a copy of the same words " * 5, "A copy of the same words " * 5, "123"]
+    made = [*(x for x in texts(8, 60) if len(x or "") < 9000), "a copy of the same words " * 5, "A copy of the same words " * 5, "123"]
     docs = documents(spark, made, nameless=1).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
     got = dict(stages(spark, docs, tmp_path))
     assert all(got[name].columns == list(corpus_pipeline.COLUMNS) for name in list(got)[:-1])

@@ -74,7 +74,7 @@ def test_main_text_of_pages(spark, data_dir):
     pages = read_table(spark, f"{data_dir}/sf0.01", "pages")
     network = main_text.fit(pages)
     rng = random.Random(4)
-    words = [w for w in html.unescape(" ".join(r[0] for r in pages.select(F.regexp_extract("html", "(?s)<p>([^<]*)", 1))
+    words = [w for w in html.unescape(" ".join(r[0] for r in pages.select(F.regexp_extract("html", "(?s)<p>([^<]+)", 1))
                                                .limit(50).collect())).split() if "<" not in w]
 
     def some(low: int, high: int) -> str:
