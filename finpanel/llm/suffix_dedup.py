@@ -76,7 +76,12 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> Segments:
         part = slice(base, base + _SLICE + LENGTH - 1)
         keys, starts, counts, leads = _lowest_grams(data[part], whole[part])
         parts.append((keys, starts + base, counts, leads))
-    return Segments(*(np.concatenate(x) for x in zip(*parts)))
+    keys, starts, counts, leads = (np.concatenate(x) for x in zip(*parts))
+    # A segment that a slice has cut is put together again: segments depend on the texts alone.
+    new = np.ones(len(keys), bool)
+    new[1:] = (starts[1:] != starts[:-1] + counts[:-1]) | ((starts + leads)[1:] != (starts + leads)[:-1])
+    first = np.flatnonzero(new)
+    return Segments(keys[first], starts[first], np.add.reduceat(counts, first) if len(first) else counts, leads[first])
 
 
 class _Distinct(NamedTuple):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from finpanel.llm import anchor_dedup, suffix_dedup
@@ -72,6 +74,18 @@ def test_suffix_array_is_sorted(text):
     assert suffix_array(text.encode()) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_segments_do_not_depend_on_the_order_of_texts():
+    """Texts are read in slices; where these end must not show."""
+    rng = random.Random(3)
+    raw = [bytes(rng.choices(b"abcdef ", k=150_000)) for _ in range(4)]
+
+    def found(order: list[bytes]) -> list[tuple[int, int, int]]:
+        parts = suffix_dedup.segments(np.frombuffer(b"".join(order), np.uint8), np.arange(5) * 150_000)
+        return sorted(zip(parts.keys.tolist(), parts.counts.tolist(), parts.leads.tolist()))
+
+    assert found(raw) == found(raw[::-1])
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, []).where("false")
     assert anchor_dedup.remove_repeats(none).count() == 0
