@@ -30,6 +30,8 @@ REACH = LENGTH - GRAM + 1
 BLOCKS = REACH // GRAM
 #: Symbols of one suffix array, unless a single gram needs more.
 SYMBOLS = 20_000
+#: Windows that a task compares at once, unless a single gram needs more.
+WINDOWS = 1 << 19
 _ANSWER = -(-REACH // 8)
 _SLICE = 1 << 18
 _SHIPPED = np.dtype([("key", np.uint64), ("content", np.uint64), ("count", np.int64), ("lead", np.int64),
@@ -172,13 +174,13 @@ def _runs_of_blocks(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return run[place]
 
 
-def _batches(keys: np.ndarray, lengths: np.ndarray) -> Iterator[slice]:
-    """Segments whose blocks go into one suffix array; those of one key stay together."""
+def _batches(keys: np.ndarray, lengths: np.ndarray, most: int) -> Iterator[slice]:
+    """Runs of segments with up to ``most`` in total length; those of one key stay together."""
     heads = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)]), len(keys))
     before = np.append(0, np.cumsum(lengths))[heads]
     at = 0
     while at < len(heads) - 1:
-        stop = max(at + 1, int(np.searchsorted(before, before[at] + SYMBOLS, "right")) - 1)
+        stop = max(at + 1, int(np.searchsorted(before, before[at] + most, "right")) - 1)
         yield slice(heads[at], heads[stop])
         at = stop
 
@@ -194,7 +196,7 @@ def repeated_windows(records: np.ndarray, data: np.ndarray) -> np.ndarray:
     blocks = (starts + skip)[segment] + GRAM * (np.arange(lengths.sum()) - first_block[segment])
     names = span_hashes(data, blocks, blocks + GRAM)
     runs = np.zeros(len(names), np.int64)
-    for part in _batches(records["key"], lengths):
+    for part in _batches(records["key"], lengths, SYMBOLS):
         inside = slice(first_block[part.start], first_block[part.stop - 1] + lengths[part.stop - 1])
         runs[inside] = _runs_of_blocks(names[inside], lengths[part])
 
@@ -224,10 +226,12 @@ def _answer(asked: pa.Table, sent: pa.Table) -> pa.Table:
     data = np.frombuffer(b"".join(raw[a:b] for a, b in zip(starts, starts + sizes[by_key])), np.uint8)
     records = records[by_key]
     bits = np.zeros((len(records) + 1, 8 * _ANSWER), bool)
-    if len(records):
-        owner = np.repeat(np.arange(len(records)), records["count"])
-        offset = np.arange(len(owner)) - (np.cumsum(records["count"]) - records["count"])[owner]
-        bits[owner, offset] = repeated_windows(records, data)
+    cuts = np.append(0, np.cumsum(records["count"] + LENGTH - 1))
+    for part in _batches(records["key"], records["count"], WINDOWS):
+        counts = records["count"][part]
+        owner = np.repeat(np.arange(len(counts)), counts)
+        offset = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+        bits[part.start + owner, offset] = repeated_windows(records[part], data[cuts[part.start]:cuts[part.stop]])
     found = np.packbits(bits, axis=1)
     known = mixed(records["key"] + mixed(records["content"].copy()))
     order = np.argsort(known)
