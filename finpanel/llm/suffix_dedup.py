@@ -67,7 +67,8 @@ def _lowest_grams(data: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, ...]
     new = np.ones(len(starts), bool)
     new[1:] = (lowest[1:] != lowest[:-1]) | (starts[1:] != starts[:-1] + 1)
     first = np.flatnonzero(new)
-    return grams[lowest[first]], starts[first], np.diff(np.append(first, len(starts))), lowest[first] - starts[first]
+    # The lowest hashes lie close together; mixed again, they spread over all buckets.
+    return mixed(grams[lowest[first]]), starts[first], np.diff(np.append(first, len(starts))), lowest[first] - starts[first]
 
 
 def segments(data: np.ndarray, offsets: np.ndarray) -> Segments:
