@@ -37,7 +37,7 @@ def layout(docs: DataFrame) -> Layout:
     """Numbers of packs and buckets for the volume of ``text``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return Layout(max(tasks, -(-size // PACK_BYTES)), max(2 * tasks, size // 6 // BUCKET_WORDS))
+    return Layout(max(tasks, -(-size // PACK_BYTES)), max(tasks, size // 6 // BUCKET_WORDS))
 
 
 def in_packs(docs: DataFrame, packs: int, *more: Column) -> DataFrame:
