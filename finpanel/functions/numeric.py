@@ -67,6 +67,7 @@ def halfup_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Store a double as DECIMAL(p, s), rounding halves away from zero.
 
     The cast goes through the shortest decimal text of the double, so 1.005 is
-    stored as 1.01, as a reader of the number would expect.
+    stored as 1.01, as a reader of the number would expect.  A value that the type
+    can't hold becomes NULL.
     """
-    return F.round(col_(c), scale).cast(f"decimal({precision},{scale})")
+    return F.round(col_(c), scale).try_cast(f"decimal({precision},{scale})")

@@ -180,7 +180,9 @@ def pearson(x: Column, y: Column) -> Column:
 
 def margin_driver(panel: DataFrame, lines=COST_LINES) -> DataFrame:
     """The cost line whose yearly change in share of sales correlates lowest (most
-    negatively) with the change in EBITDA margin; the first listed line wins ties."""
+    negatively) with the change in EBITDA margin; the first listed line wins ties.
+
+    Correlations that agree to nine places tie: the rest is rounding noise."""
     df = add_cost_structure(add_profit_lines(panel), lines)
     def change(c: str) -> Column:
         return F.col(c) - F.lag(c).over(by_year())
@@ -190,7 +192,8 @@ def margin_driver(panel: DataFrame, lines=COST_LINES) -> DataFrame:
     agg = df.groupBy("company_id").agg(
         *[pearson(F.col("d_margin"), F.col(f"d_{line}")).alias(f"c_{line}") for line in lines])
     cands = F.array(*[
-        F.struct(F.col(f"c_{line}").alias("corr"), F.lit(i).alias("pos"), F.lit(line).alias("line"))
+        F.struct(F.round(f"c_{line}", 9).alias("rounded"), F.lit(i).alias("pos"), F.lit(line).alias("line"),
+                 F.col(f"c_{line}").alias("corr"))
         for i, line in enumerate(lines)])
     best = F.array_min(F.filter(cands, lambda s: s["corr"].isNotNull()))
     return (agg.select("company_id", best.alias("b"))

@@ -5,7 +5,7 @@
 SELECT company_id, line AS driver, corr AS driver_corr
 FROM (
   SELECT company_id, line, corr,
-         row_number() OVER (PARTITION BY company_id ORDER BY corr, pos) AS rn
+         row_number() OVER (PARTITION BY company_id ORDER BY round(corr, 9), pos) AS rn
   FROM (
     SELECT company_id, 1 AS pos, 'raw_material_cost' AS line,
            CASE WHEN (stddev_samp(dm) FILTER (WHERE d1 IS NOT NULL) * stddev_samp(d1) FILTER (WHERE dm IS NOT NULL)) <> 0

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.functions.joins import broadcast_if_small
 from finpanel.functions.numeric import div, flag, rnd
 from finpanel.operators.assumptions import anchor_rows
 
@@ -264,12 +263,12 @@ def market_comparison(multiples: DataFrame, resolved: DataFrame, companies: Data
                       sectors: DataFrame) -> DataFrame:
     """Implied multiple against the company's market multiple and its sector median.
 
-    The sector list is broadcast after its size is checked; the company
+    Spark picks the join with the sector list by its size; the company
     dimension joins on ``company_id``.
     """
     sector = (companies.select("company_id",
                                F.upper(F.trim("sector_code")).alias("sector_code"))
-              .join(broadcast_if_small(sectors.select("sector_code", "sector_multiple")),
+              .join(sectors.select("sector_code", "sector_multiple"),
                     "sector_code", "left")
               .select("company_id", "sector_multiple"))
     df = (multiples.join(resolved.select("company_id", "market_multiple"), "company_id", "left")

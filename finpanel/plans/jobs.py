@@ -24,10 +24,11 @@ log = logging.getLogger(__name__)
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table."""
-    w = df.write.mode("overwrite")
+    w = df.write
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        # Rows of a partition meet in few tasks, so that it ends up as few files.
+        w = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    w.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
@@ -49,8 +50,7 @@ def reload_companies(spark: SparkSession, table_path: str, batch: DataFrame) ->
 
 def panel_year_lookup(ratio_panel: DataFrame, path: str, year: int) -> DataFrame:
     """Store the enriched panel partitioned by year; look one year up by partition pruning."""
-    ratio_panel.write.mode("overwrite").partitionBy("year").parquet(path)
-    stored = ratio_panel.sparkSession.read.parquet(path)
+    stored = write_table(ratio_panel, path, ["year"])
     return (stored.where(F.col("year") == year)
             .select("company_id", F.col("year").cast("int").alias("year"), "sales", "ebitda",
                     "roce", "debt_to_ebitda", "credit"))
@@ -58,26 +58,27 @@ def panel_year_lookup(ratio_panel: DataFrame, path: str, year: int) -> DataFrame
 
 # ---------------------------------------------------------------- publish
 
-PARTITIONED_RESULTS = {"dcf_forecast": ["scenario"]}
-
 PUBLISH_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                T.StructField("row_count", T.LongType())])
 
 
-def publish_results(spark: SparkSession, results: dict[str, DataFrame | None], root: str,
-                    partitioned: dict[str, list[str]] | None = None) -> DataFrame:
+def write_forecasts(forecast: DataFrame, root: str) -> DataFrame:
+    """Replace the forecasts under ``root``, one set of files per scenario."""
+    return write_table(forecast, f"{root.rstrip('/')}/dcf_forecast", ["scenario"])
+
+
+def publish_results(spark: SparkSession, results: dict[str, DataFrame | None], root: str) -> DataFrame:
     """Replace each named table under ``root``; tables with other names stay as they are.
 
-    A missing (None) input is skipped with a warning.  Forecasts are written
-    as one file set per scenario.  Returns the row count of each table written.
+    A missing (None) input is skipped with a warning.  Returns the row count of
+    each table written.
     """
-    parts = PARTITIONED_RESULTS if partitioned is None else partitioned
     counts = []
     for name, df in results.items():
         if df is None:
             log.warning("result %s is not available; it is not published", name)
             continue
-        stored = write_table(df, f"{root.rstrip('/')}/{name}", parts.get(name))
+        stored = write_table(df, f"{root.rstrip('/')}/{name}")
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, PUBLISH_SCHEMA)
 

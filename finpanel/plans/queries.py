@@ -17,7 +17,7 @@ from finpanel.operators import assumptions, quality, ratios, reshape, trends
 from finpanel.plans import jobs
 from finpanel.plans.pipeline import Pipeline
 from finpanel.session import scratch_dir
-from finpanel.sources import registry, star
+from finpanel.sources import registry, star, statements
 from finpanel.sources.tables import read_table, table_glob, table_path
 from finpanel.streaming import statement_stream
 
@@ -51,6 +51,10 @@ def statement_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def statement_versions(spark: SparkSession, root: str) -> DataFrame:
+    return statements.statement_versions(read_table(spark, root, "statement_lines"))
+
+
 def statement_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     state = scratch_dir(spark, "statement_stream")
     q = statement_stream.start_statement_stream(
@@ -94,10 +98,12 @@ def capex_nwc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_fill(spark: SparkSession, root: str) -> DataFrame:
-    filled = ratios.sales_fill(_p(spark, root).panel)
-    gaps = ratios.sales_gaps(filled).count()
+    """The filled sales; companies that still have gaps are listed in a table beside them."""
+    out = scratch_dir(spark, "sales_fill")
+    filled = jobs.write_table(ratios.sales_fill(_p(spark, root).panel), f"{out}/sales")
+    gaps = jobs.write_table(ratios.sales_gaps(filled), f"{out}/gaps").count()
     if gaps:
-        log.warning("%d companies fail the no-gap check on sales", gaps)
+        log.warning("%d companies fail the no-gap check on sales: see %s/gaps", gaps, out)
     return filled
 
 
@@ -375,8 +381,10 @@ def completeness_check(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- tables
 
 def register_tickers(spark: SparkSession, root: str) -> DataFrame:
-    return registry.register_tickers(read_table(spark, root, "companies"),
-                                     read_table(spark, root, "ticker_requests"))
+    """Registers the requested tickers in a copy of the company table."""
+    out = scratch_dir(spark, "register_tickers")
+    jobs.write_table(read_table(spark, root, "companies"), f"{out}/companies")
+    return registry.register(spark, f"{out}/companies", read_table(spark, root, "ticker_requests"))
 
 
 def income_statement_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -430,7 +438,9 @@ def publish_results(spark: SparkSession, root: str) -> DataFrame:
         "driver_ranking": p.driver_ranking,
         "integrity_report": quality.integrity_report(p.integrity_checks()),
     }
-    return jobs.publish_results(spark, results, scratch_dir(spark, "published"))
+    out = scratch_dir(spark, "published")
+    jobs.write_forecasts(p.forecast, out)
+    return jobs.publish_results(spark, results, out)
 
 
 def valuation_run(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,7 @@ def reference_sql(name: str) -> str:
 # Query name -> the relation whose SQL states what the query returns.
 QUERY_RELATIONS = {
     "statement_ingest": "statement_panel",
+    "statement_versions": "statement_versions",
     "statement_stream_ingest": "statement_panel",
     "statement_quarantine": "statement_quarantine",
     "profit_lines": "profit_lines",

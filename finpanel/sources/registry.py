@@ -9,7 +9,7 @@ distributed check and resolved by re-salting only the colliding tickers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.functions.numeric import strip_space
@@ -74,6 +74,12 @@ def new_company_rows(registered: DataFrame) -> DataFrame:
         F.col("first_requested_at").alias("registered_at"))
 
 
-def append_new_companies(registered: DataFrame, companies_path: str) -> None:
-    """Append the new companies to the company table; existing rows stay unchanged."""
+def register(spark: SparkSession, companies_path: str, requests: DataFrame) -> DataFrame:
+    """Append the requested companies that the company table lacks; return every requested ticker.
+
+    Existing rows stay unchanged.  The result is computed before the table grows,
+    so its ``is_new`` tells what this call has added.
+    """
+    registered = register_tickers(spark.read.parquet(companies_path), requests).checkpoint()
     new_company_rows(registered).write.mode("append").parquet(companies_path)
+    return registered

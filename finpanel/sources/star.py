@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from finpanel.functions.numeric import halfup_decimal
 from finpanel.sources.store import (
-    BUCKET, DEFAULT_BUCKETS, ensure_table, read_stored, replace_companies,
+    BUCKET, DEFAULT_BUCKETS, read_stored, replace_companies,
 )
 
 INCOME_AMOUNTS = (
@@ -94,15 +94,6 @@ def company_dimension(companies: DataFrame) -> DataFrame:
     return companies.select("company_id", "ticker", "company_name", "sector_code")
 
 
-def create_star_tables(spark: SparkSession, root: str) -> None:
-    """Create the four tables with declared types; existing tables are left alone."""
-    bucketed = [T.StructField(BUCKET, T.IntegerType())]
-    ensure_table(spark, f"{root}/companies", T.StructType(COMPANY_SCHEMA.fields + bucketed),
-                 [BUCKET])
-    for name, schema in FACT_TABLES.items():
-        ensure_table(spark, f"{root}/{name}", T.StructType(schema.fields + bucketed), [BUCKET])
-
-
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     tables = {"companies": COMPANY_SCHEMA, **FACT_TABLES}
     bucketed = [T.StructField(BUCKET, T.IntegerType())]
@@ -115,11 +106,10 @@ def load_star(spark: SparkSession, root: str, ratio_panel: DataFrame, companies:
               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Load the enriched panel into the star, replacing the loaded companies' rows.
 
-    Facts of companies missing from the company table are not loaded.  Returns
+    Tables that don't exist yet are created with the declared types.  Facts of companies missing from the company table are not loaded.  Returns
     one row per table and loaded company with that company's row count after
     the load.  Loading the same batch twice gives the same tables.
     """
-    create_star_tables(spark, root)
     dim = company_dimension(companies)
     batch = {
         "income_statement": income_statement_facts(ratio_panel, companies),

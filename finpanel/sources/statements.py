@@ -17,7 +17,7 @@ all later per-company windows and aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +107,23 @@ def latest_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def statement_versions(lines: DataFrame) -> DataFrame:
+    """Every delivered version of each panel cell, with the upload that superseded it.
+
+    For auditing restatements: lines of one upload form one version with their
+    greatest value, and ``restated`` tells that it differs from the one before.
+    """
+    cell = ["company_id", "year", "metric"]
+    versions = statement_cells(lines).groupBy(*cell, "uploaded_at", "upload_id").agg(F.max("value").alias("value"))
+    in_order = Window.partitionBy(*cell).orderBy("uploaded_at", "upload_id")
+    version = F.row_number().over(in_order)
+    return versions.select(
+        *cell, version.alias("version"), "upload_id", "uploaded_at", "value",
+        F.lead("upload_id").over(in_order).alias("superseded_by"),
+        F.lead("uploaded_at").over(in_order).alias("superseded_at"),
+        ((version > 1) & ~F.col("value").eqNullSafe(F.lag("value").over(in_order))).alias("restated"))
+
+
 def pivot_cells(cells: DataFrame, metrics=PANEL_METRICS) -> DataFrame:
     """One row per (company_id, year) with one column per metric.
 

@@ -11,8 +11,8 @@ partitioned by a hash bucket of ``company_id``.  A load
 4. removes the staging folder it created.
 
 Applying the same batch twice gives the same table.  The staging copy is
-complete before the table is touched, so a retry after a failure in step 3
-rewrites the buckets from it.
+complete before the table is touched; if a job stops in step 3, the next write
+to the table first brings in the buckets from the copy that was left.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finpanel.session import materialize
+
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 
@@ -50,17 +52,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: list[str] | None = None) -> None:
-    """Create an empty table with a declared schema unless one already exists."""
-    if path_exists(spark, path):
-        return
-    w = spark.createDataFrame([], schema).write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table; with a declared schema an empty table (no data files) reads too."""
     reader = spark.read
@@ -69,13 +60,35 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def _overwrite_buckets(spark: SparkSession, merged: DataFrame, path: str, staging: str) -> None:
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _move_buckets(spark: SparkSession, staging: str, path: str) -> None:
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
+def finish_interrupted_write(spark: SparkSession, path: str) -> None:
+    """Bring a staged copy that an earlier, stopped write left complete into the table.
+
+    The copy holds whole buckets, so moving it again changes nothing if the
+    stopped write had come that far.  It is marked as applied and left in place;
+    an incomplete copy is ignored, as its table was not touched yet.
+    """
+    pattern, fs = _fs_path(spark, f"{path.rstrip('/')}_staging_*/_SUCCESS")
+    for found in fs.globStatus(pattern) or []:
+        staging = found.getPath().getParent().toString()
+        applied, _ = _fs_path(spark, f"{staging}/_APPLIED")
+        if not fs.exists(applied):
+            _move_buckets(spark, staging, path)
+            fs.createNewFile(applied)
+
+
+def overwrite_buckets(spark: SparkSession, merged: DataFrame, path: str) -> None:
+    """Replace the buckets of the table that ``merged`` has rows in, through a staged copy."""
+    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
+    _move_buckets(spark, staging, path)
+    remove_own_folder(spark, staging)
+
+
 def replace_companies(spark: SparkSession, path: str, batch: DataFrame,
                       key: str = "company_id", buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace every stored row of each company in ``batch`` with the batch rows.
@@ -83,19 +96,19 @@ def replace_companies(spark: SparkSession, path: str, batch: DataFrame,
     ``path`` is a table partitioned by ``bucket``; it is created from the
     batch's schema when absent.  Other companies' rows stay as they are.
     """
+    finish_interrupted_write(spark, path)
     batch = batch.withColumn(BUCKET, bucket_of(key, buckets))
     cols = batch.columns
     if not path_exists(spark, path):
-        batch.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        batch.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
         return
+    batch = materialize(batch)
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
     stored = read_stored(spark, path, batch.schema).where(F.col(BUCKET).isin(touched)).select(*cols)
     keys = batch.select(key).distinct()
     kept = stored.join(keys, key, "left_anti").select(*cols)
     merged = kept.unionByName(batch)
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    _overwrite_buckets(spark, merged, path, staging)
-    remove_own_folder(spark, staging)
+    overwrite_buckets(spark, merged, path)
 
 
 def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
@@ -106,7 +119,8 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     Re-applying a batch, or applying batches in any order, gives the same
     table, because the merge is a per-key maximum.  Returns the touched buckets.
     """
-    batch = batch.withColumn(BUCKET, bucket_of(bucket_key, buckets))
+    finish_interrupted_write(spark, path)
+    batch = materialize(batch.withColumn(BUCKET, bucket_of(bucket_key, buckets)))
     cols = batch.columns
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
     if not touched:
@@ -120,7 +134,5 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     others = [c for c in cols if c not in keys]
     merged = (both.groupBy(*keys).agg(F.max(F.struct(version.alias("_v"), *others)).alias("_r"))
               .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]))
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    _overwrite_buckets(spark, merged.select(*cols), path, staging)
-    remove_own_folder(spark, staging)
+    overwrite_buckets(spark, merged.select(*cols), path)
     return touched

@@ -18,8 +18,6 @@ with Delta or Iceberg the same merge would be a ``MERGE INTO``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from finpanel.sources.statements import (
     LINE_SCHEMA, PANEL_METRICS, latest_cells, pivot_cells, statement_cells,
 )
-from finpanel.sources.store import BUCKET, DEFAULT_BUCKETS, remove_own_folder, upsert_latest
+from finpanel.sources.store import (
+    BUCKET, DEFAULT_BUCKETS, finish_interrupted_write, overwrite_buckets, upsert_latest,
+)
 
 CELL_KEY = ["company_id", "year", "metric"]
 
@@ -55,12 +55,8 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_root: str,
     stored = spark.read.parquet(cells_path(state_root)).where(F.col(BUCKET).isin(touched))
     panel = pivot_cells(stored.drop(BUCKET), PANEL_METRICS)
     panel = panel.withColumn(BUCKET, F.pmod(F.xxhash64("company_id"), F.lit(buckets)).cast("int"))
-    staging = f"{panel_path(state_root)}_staging_{uuid.uuid4().hex[:12]}"
-    panel.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-     .parquet(panel_path(state_root)))
-    remove_own_folder(spark, staging)
+    finish_interrupted_write(spark, panel_path(state_root))
+    overwrite_buckets(spark, panel, panel_path(state_root))
 
 
 def start_statement_stream(spark: SparkSession, source: str, state_root: str,

@@ -6,9 +6,11 @@ import datetime as dt
 import os
 
 from frames import assert_same_rows
+import pytest
 from pyspark.sql import functions as F
 
 from finpanel.sources.statements import statement_panel
+from finpanel.sources import store
 from finpanel.sources.store import replace_companies, upsert_latest
 from finpanel.sources.tables import read_table
 from finpanel.streaming.statement_stream import read_maintained_panel, start_statement_stream
@@ -70,3 +72,51 @@ def test_upsert_keeps_latest_version_in_any_order(spark, tmp_path):
         results.append(sorted(tuple(r) for r in spark.read.parquet(path).select(
             "company_id", "upload_id", "value").collect()))
     assert results[0] == results[1] == results[2] == [(1, 6, None), (2, 5, 1.0)]
+
+
+class Stopped(Exception):
+    """Stands for the end of the process in the middle of a write."""
+
+
+@pytest.fixture
+def stop_before_move(monkeypatch):
+    """Ends the next write after it has deleted the table's buckets, before the staged ones are in place."""
+    move = store._move_buckets
+
+    def stopped(spark, staging, path):
+        monkeypatch.setattr(store, "_move_buckets", move)
+        staged = spark.read.parquet(staging)
+        staged.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            store.BUCKET).parquet(path)
+        raise Stopped
+
+    return lambda: monkeypatch.setattr(store, "_move_buckets", stopped)
+
+
+def test_a_stopped_reload_loses_no_rows(spark, tmp_path, stop_before_move):
+    schema = "company_id long, year int, v double"
+    path = str(tmp_path / "table")
+    replace_companies(spark, path, spark.createDataFrame([(i, 2020, 1.0) for i in range(9)], schema), buckets=1)
+    batch = spark.createDataFrame([(1, 2021, 2.0)], schema)
+    stop_before_move()
+    with pytest.raises(Stopped):
+        replace_companies(spark, path, batch, buckets=1)
+    other = spark.createDataFrame([(2, 2022, 3.0)], schema)
+    for _ in range(2):
+        replace_companies(spark, path, other, buckets=1)
+    rows = sorted(tuple(r) for r in spark.read.parquet(path).select("company_id", "year", "v").collect())
+    assert rows == sorted([(i, 2020, 1.0) for i in (0, *range(3, 9))] + [(1, 2021, 2.0), (2, 2022, 3.0)])
+
+
+def test_a_stopped_stream_batch_loses_no_line(spark, data_dir, tmp_path, stop_before_move):
+    lines = read_table(spark, os.path.join(data_dir, "odd"), "statement_lines")
+    source, state = str(tmp_path / "incoming"), str(tmp_path / "state")
+    for half in (0, 1):
+        lines.where(F.pmod(F.xxhash64("upload_id"), F.lit(2)) == half).coalesce(1).write.parquet(f"{source}/{half}")
+        if half:
+            stop_before_move()
+            with pytest.raises(Exception):
+                start_statement_stream(spark, f"{source}/*", state, buckets=2).awaitTermination()
+        start_statement_stream(spark, f"{source}/*", state, buckets=2).awaitTermination()
+    assert_same_rows(read_maintained_panel(spark, state).toPandas(), statement_panel(lines).toPandas(),
+                     ["company_id", "year"])
