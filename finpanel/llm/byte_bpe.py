@@ -14,17 +14,20 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.llm.texts import release_memory
+
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters after which a text is cut at the next safe place.
 LONG_TEXT = 100_000
-#: Bytes of text per output batch.
-BATCH_BYTES = 8 << 20
+#: Characters of text per output batch.
+BATCH_CHARS = 1 << 20
 
 # No match of the pattern holds white space after another character, and none looks
 # back: a new match always starts at white space that follows something else.
@@ -62,10 +65,10 @@ def _rows(batch: pa.RecordBatch, encoding: tiktoken.Encoding) -> Iterator[pa.Rec
     for i, raw in enumerate(texts):
         text = (raw.as_py() or b"").decode("utf-8", "replace")
         tokens = encode_text(encoding, text)
-        ids.append(tokens)
+        ids.append(np.array(tokens, np.int32))
         decoded.append(encoding.decode_bytes(tokens))
         held += len(text)
-        if held >= BATCH_BYTES or i + 1 == len(texts):
+        if held >= BATCH_CHARS or i + 1 == len(texts):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(start, i + 1 - start), pa.array(ids, pa.list_(pa.int32())),
                  pa.array(decoded, pa.binary())], ["doc_id", "token_ids", "decoded"])
@@ -86,6 +89,7 @@ def encode_and_decode(docs: DataFrame, ranks_file: str | None = None) -> DataFra
         ranks = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoding = _encoding(ranks)
         for batch in batches:
             yield from _rows(batch, encoding)

@@ -8,6 +8,7 @@ they agree between tasks, machines and runs.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -159,3 +160,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Itera
             stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def release_memory() -> None:
+    """Give memory that earlier tasks of this worker have left free back to the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
