@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from finpanel.llm import packs
 from finpanel.llm.carried import packed, result_type, unpacked, with_carried
-from finpanel.llm.texts import Words, split_words, texts_array, window_hashes, word_hashes
+from finpanel.llm.texts import Words, released, split_words, texts_array, window_hashes, word_hashes
 
 WINDOW = 13
 #: The longest block of which any window holds a whole one.
@@ -146,10 +146,13 @@ def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     dealt = packs.in_packs(docs, layout.packs, *packed(carry))
 
     def ask_blocks(table: pa.Table) -> pa.Table:
-        return _ask_blocks(table, layout.buckets)
+        return released(_ask_blocks(table, layout.buckets))
 
     def ask_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
-        return _ask_windows(table, replies, layout.buckets)
+        return released(_ask_windows(table, replies, layout.buckets))
+
+    def without_repeats(table: pa.Table, replies: pa.Table) -> pa.Table:
+        return released(_without_repeats(table, replies))
 
     blocks = packs.answer(dealt.groupBy("pack").applyInArrow(ask_blocks, packs.ASKED),
                           _repeated_blocks, np.uint8, np.uint32)
@@ -157,7 +160,7 @@ def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     windows = packs.answer(asked, _in_earlier_pack, np.int64)
     replies = blocks.withColumn("step", F.lit(1)).unionByName(windows.withColumn("step", F.lit(2)))
     return unpacked(dealt.groupBy("pack").cogroup(replies.groupBy("pack")).applyInArrow(
-        _without_repeats,
+        without_repeats,
         result_type(docs, "doc_id long, n_words long, n_removed long, kept_text string", carry)), carry)
 
 

@@ -89,10 +89,10 @@ def encode_and_decode(docs: DataFrame, ranks_file: str | None = None) -> DataFra
         ranks = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
         encoding = _encoding(ranks)
         for batch in batches:
             yield from _rows(batch, encoding)
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(

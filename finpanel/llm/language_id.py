@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from finpanel.llm.carried import packed, result_type, unpacked, with_carried
 from finpanel.llm.recurrent import Labeller, Network, train
-from finpanel.llm.texts import text_bytes, text_slices
+from finpanel.llm.texts import release_memory, text_bytes, text_slices
 
 #: Bytes that the network reads in one go.
 SEGMENT = 192
@@ -96,6 +96,7 @@ def predict(docs: DataFrame, network: Network | None, labels: list[str], carry:
         labeller = Labeller(network)
         for batch in text_slices(batches, 2 << 20):
             yield rows(batch, labeller)
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.col("text").cast("string")

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.llm.texts import released
+
 #: Text bytes of a pack and words whose keys a bucket holds; both bound a task's memory.
 #: A pack sends a bucket about PACK_BYTES * BUCKET_WORDS / (all text bytes) keys in one
 #: row: raise both together for a corpus of many terabytes, so that rows stay well filled.
@@ -74,7 +76,7 @@ def answer(asked: DataFrame, reply: Callable[[np.ndarray, np.ndarray], np.ndarra
            notes: type, width: type = np.uint64) -> DataFrame:
     """``reply`` gets all keys and notes that reached a bucket and returns a value for each."""
 
-    def bucket_answers(table: pa.Table) -> pa.Table:
+    def of_bucket(table: pa.Table) -> pa.Table:
         table = table.sort_by("pack")
         lengths = [len(x.as_buffer()) // width().itemsize for x in table["keys"]]
         keys, noted = (np.frombuffer(b"".join(x.as_buffer() for x in table[name]), kind)
@@ -84,6 +86,9 @@ def answer(asked: DataFrame, reply: Callable[[np.ndarray, np.ndarray], np.ndarra
         return pa.table({"pack": table["pack"], "bucket": table["bucket"],
                          "answers": pa.array([x.tobytes() for x in parts], pa.binary())})
 
+    def bucket_answers(table: pa.Table) -> pa.Table:
+        return released(of_bucket(table))
+
     return asked.groupBy("bucket").applyInArrow(bucket_answers, ANSWERED)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from finpanel.llm import packs
 from finpanel.llm.components import connected_components
-from finpanel.llm.texts import split_words, window_hashes, word_hashes
+from finpanel.llm.texts import released, split_words, window_hashes, word_hashes
 
 SHINGLE = 5
 #: Documents link from this similarity on, in percent.
@@ -208,11 +208,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
     dealt = packs.in_packs(docs, layout.packs)
 
     def ask_counts(table: pa.Table) -> pa.Table:
-        return _ask_counts(table, layout.buckets)
+        return released(_ask_counts(table, layout.buckets))
+
+    def possible_links(table: pa.Table, replies: pa.Table) -> pa.Table:
+        return released(_possible_links(table, replies))
 
     counts = packs.answer(dealt.groupBy("pack").applyInArrow(ask_counts, packs.ASKED), _rarity, np.uint32, np.uint32)
     known = dealt.groupBy("pack").cogroup(counts.groupBy("pack")).applyInArrow(
-        _possible_links, "doc_id long, n_shingles long, rare array<long>, shingles binary").withColumn(
+        possible_links, "doc_id long, n_shingles long, rare array<long>, shingles binary").withColumn(
         "content", F.md5("shingles")).checkpoint()
 
     open_sets = known.where("shingles is not null and doc_id is not null")

@@ -163,8 +163,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Itera
 
 
 def release_memory() -> None:
-    """Give memory that earlier tasks of this worker have left free back to the machine."""
+    """Give memory that this worker has left free back to the machine."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
+
+
+def released(result: pa.Table) -> pa.Table:
+    """``result``, after giving back what the call that made it has left free."""
+    release_memory()
+    return result
