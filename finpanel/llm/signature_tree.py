@@ -110,19 +110,20 @@ class SignatureTree:
         overlap = np.minimum(overlap, np.minimum(most[a], most[b]))
         return (100 + MIN_PERCENT) * overlap >= MIN_PERCENT * (least[a] + least[b])
 
-    def pairs(self, groups: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of documents that may link.  Pairs that ``groups`` holds together are left out,
-        also those joined while this runs."""
+    def pairs(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of documents that may link, in the order of its first one; not those within one of ``groups``."""
         stack = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+        none = np.zeros(0, np.int64)
+        found = [(none, none)]
         while stack:
             level, a, b = stack.pop()
             if level == 0:
-                near = (a < b) & (groups[a] != groups[b])
-                a, b = a[near], b[near]
+                apart = (a < b) & (groups[a] != groups[b])
+                a, b = a[apart], b[apart]
             near = self._may_link(level, a, b)
             a, b = a[near], b[near]
             if level == 0:
-                yield from zip(a.tolist(), b.tolist())
+                found.append((a, b))
                 continue
             below = len(self.levels[level - 1][0])
             step = np.arange(FANOUT)
@@ -131,78 +132,92 @@ class SignatureTree:
                 right = (b[start:start + 64, None, None] * FANOUT + 0 * step[:, None] + step).ravel()
                 valid = (left <= right) & (right < below)
                 stack.append((level - 1, left[valid], right[valid]))
-
-
-def spanning_links(nodes: list[int], sets: list[np.ndarray], groups: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join all documents which links connect; ``groups`` holds what is connected already."""
-    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i][0]))
-    nodes, sets, groups = [nodes[i] for i in order], [sets[i] for i in order], groups[order]
-    links = []
-    for i, j in SignatureTree(sets).pairs(groups):
-        if groups[i] == groups[j]:
-            continue
-        overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-        if 100 * overlap >= MIN_PERCENT * (len(sets[i]) + len(sets[j]) - overlap):
-            links.append((nodes[i], nodes[j]))
-            groups[groups == groups[j]] = groups[i]
-    return links
+        a, b = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((b, a))
+        return a[order], b[order]
+
+
+def all_links(sets: list[np.ndarray], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of ``sets`` that links, but for those within one of ``groups``."""
+    order = np.array(sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i][0])))
+    sets = [sets[i] for i in order]
+    a, b = SignatureTree(sets).pairs(groups[order])
+    sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
+    keys, places = np.unique(_joined(sets), return_inverse=True)
+    own = np.zeros(len(keys), bool)
+    overlap = np.zeros(len(a), np.int64)
+    cuts = np.flatnonzero(np.diff(a, prepend=-1, append=-1))
+    for start, stop in zip(cuts[:-1], cuts[1:]):
+        i, others = a[start], b[start:stop]
+        mine = places[ends[i] - sizes[i]:ends[i]]
+        own[mine] = True
+        first = ends[others[0]] - sizes[others[0]]
+        common = np.add.reduceat(own[places[first:ends[others[-1]]]], ends[others[0]:others[-1] + 1]
+                                 - sizes[others[0]:others[-1] + 1] - first, dtype=np.int64)
+        overlap[start:stop] = common[others - others[0]]
+        own[mine] = False
+    linked = 100 * overlap >= MIN_PERCENT * (sizes[a] + sizes[b] - overlap)
+    return order[a[linked]], order[b[linked]]
+
+
+def lowest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` places the lowest one that the links ``a``, ``b`` lead to."""
+    low = np.arange(count)
+    while (low[a] != low[b]).any():
+        x, y = low[a], low[b]
+        np.minimum.at(low, np.maximum(x, y), np.minimum(x, y))
+        while (low[low] != low).any():
+            low = low[low]
+    return low
 
 
 def _links_in_task(table: pa.Table) -> pa.Table:
-    """Spanning links of each family in the task's rows."""
+    """For each row the documents that it links with, and a node that these links lead to."""
     table = table.sort_by("family")
     families = table["family"].to_numpy()
     cuts = [0, *(np.flatnonzero(np.diff(families)) + 1).tolist(), len(table)]
-    links = []
+    nodes, copies, groups = (table[name].to_numpy() for name in ("node", "copies", "part"))
+    low, links = nodes.copy(), np.zeros(len(table), np.int64)
     for start, stop in zip(cuts[:-1], cuts[1:]):
-        rows = table.slice(start, stop - start)
-        known = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
-        links += spanning_links(rows["node"].to_pylist(),
-                                [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]], known)
-    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+        rows = slice(start, stop)
+        a, b = all_links([np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"][rows]], groups[rows])
+        np.add.at(links[rows], a, copies[rows][b])
+        np.add.at(links[rows], b, copies[rows][a])
+        low[rows] = nodes[rows][lowest_linked(stop - start, a, b)]
+    return pa.table({"node": nodes, "low": low, "links": links})
 
 
 def _linked(sets: DataFrame, families: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of the sets that link with another one of their family.
+    """``node``, ``low`` (a node that links lead to) and ``links`` (documents that it links with), to be
+    summed by node.
 
-    A family of more than ``BLOCK_ROWS`` sets is split into blocks that share its
-    first member.  Where blocks don't all end up connected, every two blocks of
-    that family are compared as well.
+    A family of more than ``BLOCK_ROWS`` sets is split into blocks; every block is
+    compared with itself and with every other one, each time in a task of its own.
     """
     tasks = families.count() // BLOCK_ROWS * 4 + 1
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     placed = (families.join(sizes, "component").withColumnRenamed("component", "family")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
               .join(sets, "node"))
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    first = F.when(F.col("node") == F.col("family"), every).otherwise(F.array("block"))
-    within = (placed.withColumn("block", F.explode(first))
-              .withColumn("task", F.when(F.col("blocks") > 1, F.xxhash64("family", "block"))
-                          .otherwise(F.pmod(F.xxhash64("family"), F.lit(tasks))))
-              .select("task", "family", "node", F.col("node").alias("component"), "shingles"))
-    kind = "a long, b long"
-    linked = connected_components(within.groupBy("task").applyInArrow(_links_in_task, kind))
-    large = placed.where("blocks > 1")
-    if sizes.where("blocks > 1").isEmpty():
-        return linked
-    joined = large.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = joined.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("family")
-    across = (joined.join(apart, "family").withColumn("other", F.explode(every)).where("other != block")
-              .withColumn("task", F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")))
-              .select("task", "family", "node", "component", "shingles"))
-    more = across.groupBy("task").applyInArrow(_links_in_task, kind)
-    return connected_components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    task = F.when(F.col("blocks") > 1, F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))
+                  ).otherwise(F.pmod(F.xxhash64("family"), F.lit(tasks)))
+    part = F.when(F.col("block") == F.col("other"), F.col("node")).otherwise(F.col("block"))
+    return met.select(task.alias("task"), "family", "node", "copies", part.alias("part"), "shingles").groupBy(
+        "task").applyInArrow(_links_in_task, "node long, low long, links long")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Shingles
     are five words in a row, with A-Z in lower case; a text of fewer words is one
     shingle.  The component is the smallest id that links lead to, the document's
-    own included.  Texts without words link with nothing, and neither do rows
-    without an id.  Copies of a set are compared once, whatever their number.
+    own included; ``n_links`` is the number of other documents that it links with
+    itself.  Texts without words link with nothing, and neither do rows without an
+    id.  Copies of a set are compared once, whatever their number, and each counts
+    as a link; a row that is repeated counts once.
     """
     layout = packs.layout(docs)
     dealt = packs.in_packs(docs, layout.packs)
@@ -219,16 +234,21 @@ def link_similar(docs: DataFrame) -> DataFrame:
         "content", F.md5("shingles")).checkpoint()
 
     open_sets = known.where("shingles is not null and doc_id is not null")
-    copies = open_sets.groupBy("content").agg(F.min("doc_id").alias("node")).checkpoint()
-    sets = open_sets.join(copies.select("content", F.col("node").alias("doc_id")), ["content", "doc_id"], "left_semi"
-                          ).withColumnRenamed("doc_id", "node").select("node", "rare", "shingles")
+    copies = open_sets.select("content", "doc_id").distinct().groupBy("content").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies")).checkpoint()
+    sets = open_sets.join(copies.select("content", F.col("node").alias("doc_id"), "copies"), ["content", "doc_id"]
+                          ).dropDuplicates(["content", "doc_id"]).withColumnRenamed("doc_id", "node")
     keys = sets.select("node", F.explode("rare").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     near = keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     families = connected_components(near)
-    found = _linked(sets.select("node", "shingles"), families)
-    classes = copies.join(found, "node", "left").select(
-        F.col("content").alias("_content"), F.coalesce("component", "node").alias("component"))
+    found = _linked(sets.select("node", "copies", "shingles"), families).checkpoint()
+    components = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    classes = copies.join(components, "node", "left").join(links, "node", "left").select(
+        F.col("content").alias("_content"), F.coalesce("component", "node").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    named = F.col("doc_id").isNotNull()
     return known.join(classes, F.col("content") == F.col("_content"), "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(named, F.coalesce("component", "doc_id")).alias("component_id"),
+        F.when(named, F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"))

@@ -18,9 +18,9 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def components(made: list[str | None]) -> dict[int, tuple[int, int]]:
+def components(made: list[str | None]) -> dict[int, tuple[int, int, int]]:
     sets = [shingles(x) for x in made]
-    low = list(range(len(made)))
+    low, links = list(range(len(made))), [0] * len(made)
 
     def root(i: int) -> int:
         while low[i] != i:
@@ -32,13 +32,15 @@ def components(made: list[str | None]) -> dict[int, tuple[int, int]]:
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 x, y = sorted((root(i), root(j)))
                 low[y] = x
-    return {3 * i + 3: (len(x), 3 * root(i) + 3) for i, x in enumerate(sets)}
+                links[i] += 1
+                links[j] += 1
+    return {3 * i + 3: (len(x), 3 * root(i) + 3, links[i]) for i, x in enumerate(sets)}
 
 
-def found(spark, made: list[str | None]) -> dict[int, tuple[int, int]]:
+def found(spark, made: list[str | None]) -> dict[int, tuple[int, int, int]]:
     rows = signature_tree.link_similar(documents(spark, made)).collect()
     assert len(rows) == len(made) + 3
-    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows}
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in rows}
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -60,6 +62,14 @@ def test_chains_and_families_beyond_one_block(spark, monkeypatch):
     assert found(spark, made) == components(made)
 
 
+def test_every_link_counts_also_between_connected_documents(spark):
+    """Three texts that are all alike have three links, and a copy adds one for each of them."""
+    words = [f"w{i}" for i in range(100)]
+    made = [" ".join([*words, f"end{i}"]) for i in range(3)]
+    assert [x[2] for x in found(spark, made).values()] == [2, 2, 2]
+    assert [x[2] for x in found(spark, [*made, made[0]]).values()] == [3, 3, 3, 3]
+
+
 def test_rows_without_id_link_with_nothing(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = signature_tree.link_similar(documents(spark, [text, text], 0, nameless=1)).collect()
