@@ -46,7 +46,7 @@ def test_counts_and_boilerplate(spark):
     made = texts(5, 60)
     made += [f"{menu.replace('12', str(i))}\nheading {i} #\n" + "".join(body.format(f"{i}-{k}" if i % 3 else "x")
              for k in range(i % 4)) for i in range(200)]
-    profiles = line_frequency.line_quality(documents(spark, made, nameless=2)).collect()
+    profiles = line_frequency.remove_boilerplate(documents(spark, made, nameless=2)).collect()
     assert len(profiles) == len(made) + 5
     by_source: dict[str | None, set[str]] = defaultdict(set)
     for i, text in enumerate(made):
@@ -62,16 +62,27 @@ def test_counts_and_boilerplate(spark):
         repeated = {k + j for k, x in enumerate(windows) if x in twice for j in range(8)}
         limit = max(line_frequency.MAX_TEXTS, line_frequency.MAX_SHARE * len(by_source[source]))
         common = sum(len(words_of(x)) for x in own if lines[source][normal(x)] > limit)
+        clean = text and "".join(x for x in re.findall("[^\n]*\n|[^\n]+", text)
+                                 if not words_of(x) or lines[source][normal(x.rstrip("\n"))] <= limit)
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
         assert row.asDict() == {
             "doc_id": 3 * i + 3, "n_words": len(words), "word_chars": sum(map(len, words)),
             "n_symbols": sum((text or "").count(x) for x in "#*$%&|<>"), "n_dup_lines": len(own) - len(set(own)),
-            "n_repeat_words": len(repeated), "base_failed": failed, "n_common_words": common,
+            "n_repeat_words": len(repeated), "base_failed": failed, "n_common_words": common, "clean_text": clean,
             "kept": not failed and len(words) - common >= line_frequency.MIN_LEFT * len(words)}
     assert any(r["n_common_words"] for r in profiles)
+    assert line_frequency.line_quality(documents(spark, made)).columns == [
+        x for x in profiles[0].asDict() if x != "clean_text"]
     assert len({(r["base_failed"], r["kept"]) for r in profiles}) == 3
 
 
+def test_kept_documents_lose_their_boilerplate_lines(spark):
+    own = [" ".join(chr(0x4E00 + i) + chr(97 + k) for k in range(25)) + "\n" for i in range(100)]
+    rows = line_frequency.remove_boilerplate(documents(spark, [f"Home {i % 9} | Shop\n{x}" for i, x in enumerate(own)], 0))
+    assert {r["doc_id"]: (r["kept"], r["clean_text"]) for r in rows.collect()} == {
+        3 * i + 3: (True, x) for i, x in enumerate(own)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).where("false")
     assert byte_bpe.token_digests(byte_bpe.encode_and_decode(none)).count() == 0
