@@ -14,7 +14,7 @@ from finpanel.sources.tables import read_table
 URL_RULES = (Rule("block", "net/"), Rule("allow", "example.net/en/"),
              Rule("block", "example.com/de/"), Rule("allow", "org/fr/"))
 #: A host is listed if a part of its name, between dots and hyphens, is one of these.
-LISTED_HOST_PARTS = ("ads", "bets", "casino", "pills", "spam")
+LISTED_HOST_PARTS = ("adult", "ads", "bets", "casino", "pills", "spam")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

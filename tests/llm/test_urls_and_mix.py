@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from finpanel.llm import source_mix
+from finpanel.llm import queries, source_mix
 from finpanel.llm.url_cascade import Rule, build_cascade, judge_urls
 
 from made_up import documents, texts, words_of
@@ -34,6 +34,14 @@ def test_rules_and_listed_hosts(spark):
     assert judge_urls(pages.where("false"), RULES, listed).count() == 0
 
 
+def test_hosts_of_every_unwanted_kind_are_blocked(spark, tmp_path):
+    kinds = ("ads", "adult", "bets", "casino", "pills", "spam", "news")
+    rows = [(i, f"http://m.{x}-x.example.org/a") for i, x in enumerate(kinds)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: r["verdict"] for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(7)] == ["block"] * 6 + ["allow"]
+
+
 @pytest.mark.parametrize("every", [1, 3, 1000, 10**9])
 def test_cascade_is_exact(spark, every):
     universe = spark.range(20_000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % every == 1).alias("in"))
