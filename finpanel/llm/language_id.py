@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.llm.carried import packed, result_type, unpacked, with_carried
@@ -48,19 +48,24 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def fit(docs: DataFrame) -> tuple[Network | None, list[str]]:
     """A network and its labels, from documents with ``text`` and ``lang`` that are neither null.
 
-    The sample is drawn by a hash of the text, the same share of each language's
-    documents, and read from a place in the text that the hash picks.  Without any
+    The sample holds the ``SAMPLE_DOCS`` distinct texts of each language with the
+    lowest hashes, read from a place in the text that the hash picks.  Without any
     such document there is no network and no label.
     """
     known = docs.where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(
+        F.approx_count_distinct("text").alias("texts")).collect()}
     if not counts:
         return None, []
     pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_DOCS / n)))
+    # Twice the share that is needed on average, so that enough texts are left to take the lowest from.
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 2 * SAMPLE_DOCS / max(n, 1))))
     start = (pick % F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1) + 1).cast("int")
-    rows = known.where(pick < share[F.col("lang")] * (1 << 30)).select(
-        "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).collect()
+    near = known.where(pick < share[F.col("lang")] * (1 << 30)).select(
+        "lang", pick.alias("pick"), F.xxhash64("text").alias("key"),
+        F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).dropDuplicates(["lang", "key"])
+    lowest = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "key"))
+    rows = near.withColumn("place", lowest).where(F.col("place") <= SAMPLE_DOCS).select("lang", "text").collect()
     labels = sorted({r["lang"] for r in rows})
     rows.sort()
     values, letters, firsts = _segments(*text_bytes(pa.array([r["text"] for r in rows], pa.string())))

@@ -36,6 +36,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert language_id.identify(docs.where("false")).count() == 0
 
 
+def test_sample_is_bounded_and_has_each_text_once(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(language_id, "train", lambda values, *_: sizes.append(len(values)))
+    rows = [("same text", "a")] * 300 + [(f"text {i}", "a") for i in range(100)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for most in (500, 60):
+        monkeypatch.setattr(language_id, "SAMPLE_DOCS", most)
+        language_id.fit(docs)
+    assert sizes == [101, 60]
+
+
 def test_gradient_is_that_of_small_changes():
     rng = np.random.default_rng(1)
     net = recurrent.new_network(3, 2, rng)
