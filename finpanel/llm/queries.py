@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.llm import (anchor_dedup, byte_bpe, language_id, line_frequency, main_text, phrase_fingerprint,
-                          signature_tree, source_mix, suffix_dedup, url_cascade)
+                          signature_tree, source_mix, suffix_dedup, url_cascade, word_bpe)
 from finpanel.llm.url_cascade import Rule
 from finpanel.sources.tables import read_table
 
@@ -70,3 +70,8 @@ def source_mix_plan(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return signature_tree.link_similar(read_table(spark, root, "documents"))
+
+
+def word_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of all documents by BPE with word ends, with digests that tie down ids and decoded texts."""
+    return word_bpe.token_digests(word_bpe.encode_and_decode(read_table(spark, root, "documents")))
