@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finpanel.operators import quality
+from finpanel.operators import assumptions, quality, ratios, valuation
 from finpanel.operators.valuation import PREFLIGHT_CHECKS
 from finpanel.plans.pipeline import Pipeline
-from finpanel.sources.statements import statement_panel, statement_quarantine
-from finpanel.sources.store import path_exists, replace_companies
+from finpanel.session import materialize
+from finpanel.sources.statements import PANEL_SCHEMA, statement_panel, statement_quarantine
+from finpanel.sources.store import replace_companies
+from finpanel.sources.tables import scan_csv, scan_optional, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +85,40 @@ def publish_results(spark: SparkSession, results: dict[str, DataFrame | None], r
     return spark.createDataFrame(counts, PUBLISH_SCHEMA)
 
 
+# --------------------------------------------------------- forecast files
+
+LOCKED_SCHEMA = T.StructType([T.StructField("company_id", T.LongType())] + [
+    T.StructField(name, T.DoubleType()) for name in assumptions.LOCKED_COLUMNS])
+FORECAST_FILE_SCHEMA = T.StructType(
+    [T.StructField("company_id", T.LongType()), T.StructField("scenario", T.StringType()),
+     T.StructField("year", T.IntegerType())] + [T.StructField(name, T.DoubleType()) for name in (
+         "applied_growth", "sales", "ebitda", "depreciation", "ebit", "tax", "nopat", "capex", "nwc", "d_nwc", "fcff",
+         "discount_factor", "pv_fcff")])
+
+
+def forecast_files(spark: SparkSession, panel_path: str, locked_path: str, market_inputs: DataFrame, root: str) -> DataFrame:
+    """Forecast from the stage files and publish one headed CSV file set per scenario under ``root``.
+
+    The panel file is required.  Stored assumptions are used where ``locked_path``
+    exists, else they are derived from the panel and ``market_inputs`` with a
+    warning.  Each file set replaces the one before it as a whole.  Returns the rows
+    read back from all of them.
+    """
+    panel = materialize(scan_csv(spark, panel_path, PANEL_SCHEMA))
+    locked = scan_optional(lambda: scan_csv(spark, locked_path, LOCKED_SCHEMA), locked_path)
+    if locked is None:
+        locked = assumptions.locked_from_panel(panel, ratios.ratio_panel(panel), market_inputs)
+    c = F.col
+    forecast = valuation.dcf_forecast(valuation.valuation_inputs(valuation.passing_companies(locked), panel))
+    rows = write_table(forecast.withColumns({
+        "applied_growth": c("growth") * 100, "pv_fcff": c("fcff") * c("discount_factor"),
+    }).select(*FORECAST_FILE_SCHEMA.fieldNames()), f"{root}/forecast")
+    files = [f"{root}/forecast_{scenario}" for scenario in valuation.SCENARIOS]
+    for scenario, path in zip(valuation.SCENARIOS, files):
+        write_csv(rows.where(c("scenario") == scenario), path)
+    return scan_csv(spark, files, FORECAST_FILE_SCHEMA)
+
+
 # ----------------------------------------------------------- valuation run
 
 def valuation_run(p: Pipeline, root: str, stored_locked_path: str | None = None) -> DataFrame:
@@ -98,10 +134,8 @@ def valuation_run(p: Pipeline, root: str, stored_locked_path: str | None = None)
     locked = write_table(p.locked, f"{base}/locked_assumptions")
     preflight = write_table(p.preflight, f"{base}/preflight_gate")
     valuation = write_table(p.valuation, f"{base}/dcf_valuation")
-    stored = None
-    if stored_locked_path and path_exists(spark, stored_locked_path):
-        stored = spark.read.parquet(stored_locked_path)
-    write_table(p.integrity_checks(stored if stored is not None else locked),
+    stored = stored_locked_path and scan_optional(lambda: spark.read.parquet(stored_locked_path), stored_locked_path)
+    write_table(p.integrity_checks(stored or locked),
                 f"{base}/integrity_checks")
     c = F.col
     failed = preflight.groupBy("company_id").agg(F.count_if(~c("passed")).alias("failed_checks"))

@@ -20,7 +20,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.operators import (
-    assumptions, bootstrap, quality, ratios, reshape, sensitivity, synthesis, trends, valuation,
+    assumptions, backtest, bootstrap, history, implied_growth, peers, quality, ratios, reshape, sensitivity, synthesis,
+    trends, valuation,
 )
 from finpanel.session import materialize
 from finpanel.sources.statements import statement_panel, statement_quarantine
@@ -147,6 +148,29 @@ class Pipeline:
             self.implied_multiples, self.resolved_inputs,
             self._need(self.companies, "companies"), self._need(self.sectors, "sectors"))
 
+    @cached_property
+    def market_implied_growth(self) -> DataFrame:
+        return implied_growth.market_implied_growth(self.valuation_inputs, self.resolved_inputs, self.profit)
+
+    @cached_property
+    def valuation_history(self) -> DataFrame:
+        return history.valuation_history(self.lines, self._need(self.market_inputs, "market_inputs"))
+
+    @cached_property
+    def forecast_backtest(self) -> DataFrame:
+        return backtest.forecast_backtest(self.panel, self.shock_years)
+
+    @cached_property
+    def sector_peers(self) -> DataFrame:
+        return peers.sector_peers(self.ratio_panel, self._need(self.companies, "companies"),
+                                  self._need(self.sectors, "sectors"))
+
+    @cached_property
+    def peer_valuation(self) -> DataFrame:
+        return peers.peer_valuation(
+            self.panel, self.profit, self.valuation, self._need(self.market_inputs, "market_inputs"),
+            self._need(self.companies, "companies"), self._need(self.sectors, "sectors"))
+
     # --------------------------------------------------------- sensitivity
     @cached_property
     def wacc_growth_grid(self) -> DataFrame:

@@ -305,6 +305,26 @@ def market_comparison(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).market_comparison
 
 
+def market_implied_growth(spark: SparkSession, root: str) -> DataFrame:
+    return _p(spark, root).market_implied_growth
+
+
+def valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    return _p(spark, root).valuation_history
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return _p(spark, root).forecast_backtest
+
+
+def sector_peers(spark: SparkSession, root: str) -> DataFrame:
+    return _p(spark, root).sector_peers
+
+
+def peer_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return _p(spark, root).peer_valuation
+
+
 # -------------------------------------------------------- sensitivity
 
 def wacc_growth_grid(spark: SparkSession, root: str) -> DataFrame:

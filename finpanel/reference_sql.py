@@ -52,7 +52,7 @@ def reference_sql(name: str) -> str:
     if not order:
         return sql_body(name)
     ctes = ",\n".join(f"{dep} AS (\n{sql_body(dep).strip()}\n)" for dep in order)
-    return f"WITH {ctes}\n{sql_body(name).strip()}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{sql_body(name).strip()}\n)"
 
 
 # Query name -> the relation whose SQL states what the query returns.
@@ -128,6 +128,9 @@ QUERY_RELATIONS = {
     "bootstrap_pool": "bootstrap_pool",
     "market_comparison": "market_comparison",
     "capex_check": "capex_check",
+    "sector_peers": "sector_peers",
+    "peer_valuation": "peer_valuation",
+    "forecast_backtest": "forecast_backtest",
 }
 
 

@@ -7,6 +7,7 @@ describe the scan; Catalyst pushes filters and column pruning into it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,34 +35,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV with a declared schema; an empty field is missing."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read a headed CSV with a declared schema; an empty field is missing.
+
+    Columns are checked against the header, and a row that doesn't fit the schema
+    fails the job that reads it.
+    """
+    reader = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+    return reader.option("enforceSchema", False).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a stage output as headed CSV, optionally one file set per key value."""
-    w = df.write.mode("overwrite").option("header", True)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace a stage output with headed CSV."""
+    df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def scan_optional(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                  fmt: str = "parquet") -> DataFrame | None:
-    """Read an optional input; a missing path is logged and returns None.
+def scan_optional(read: Callable[[], DataFrame], path: str) -> DataFrame | None:
+    """What ``read`` returns, or None with a warning where ``path`` doesn't exist.
 
     Only a missing path is tolerated; any other read failure propagates.
     """
     try:
-        reader = spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.load(path)
-        _ = df.schema  # resolving the schema checks that the path exists
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            log.warning("optional input %s is missing; its findings are skipped", path)
-            return None
-        raise
+        return read()
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.warning("optional input %s is missing", path)
+        return None
