@@ -13,6 +13,10 @@ partitioned by a hash bucket of ``company_id``.  A load
 Applying the same batch twice gives the same table.  The staging copy is
 complete before the table is touched; if a job stops in step 3, the next write
 to the table first brings in the buckets from the copy that was left.
+
+A batch rewrites the buckets of its companies, so buckets must stay small: when
+they hold more than ``BUCKET_BYTES`` on average, the next load first writes the
+table anew with twice as many.  A bucket's number tells how many there are.
 """
 
 from __future__ import annotations
@@ -26,12 +30,17 @@ from pyspark.sql import types as T
 from finpanel.session import materialize
 
 BUCKET = "bucket"
+#: Buckets of a new table, and the average size at which their number is doubled.
 DEFAULT_BUCKETS = 64
+BUCKET_BYTES = 128 << 20
+#: Ends the name of a staged copy that holds the whole table.
+WHOLE = "_whole"
 
 
 def bucket_of(key: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """The bucket of a key among ``buckets``, a power of two: numbers from there up to twice as many."""
     k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
+    return (F.pmod(F.xxhash64(k), F.lit(buckets)) + buckets).cast("int")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -61,7 +70,9 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 
 def _move_buckets(spark: SparkSession, staging: str, path: str) -> None:
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Put staged buckets in the place of the table's; a copy of the whole table replaces all it has."""
+    mode = "static" if staging.endswith(WHOLE) else "dynamic"
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(BUCKET).parquet(path))
 
 
@@ -81,14 +92,42 @@ def finish_interrupted_write(spark: SparkSession, path: str) -> None:
             fs.createNewFile(applied)
 
 
-def overwrite_buckets(spark: SparkSession, merged: DataFrame, path: str) -> None:
-    """Replace the buckets of the table that ``merged`` has rows in, through a staged copy."""
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
+def overwrite_buckets(spark: SparkSession, merged: DataFrame, path: str, whole: bool = False) -> None:
+    """Replace the buckets of the table that ``merged`` has rows in, or all, through a staged copy."""
+    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}{WHOLE if whole else ''}"
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging)
     _move_buckets(spark, staging, path)
     remove_own_folder(spark, staging)
 
 
+def bucket_count(spark: SparkSession, path: str) -> int | None:
+    """How many buckets the stored table is dealt into, as its buckets' numbers tell; None for no table or an empty one."""
+    pattern, fs = _fs_path(spark, f"{path.rstrip('/')}/{BUCKET}=*")
+    found = fs.globStatus(pattern)
+    return 1 << int(found[0].getPath().getName().partition("=")[2]).bit_length() - 1 if found else None
+
+
+def deal_anew(spark: SparkSession, path: str, buckets: int, key: str = "company_id") -> None:
+    """Write the whole table with another number of buckets, unless it has that number already."""
+    if bucket_count(spark, path) not in (None, buckets):
+        stored = spark.read.parquet(path).withColumn(BUCKET, bucket_of(key, buckets))
+        overwrite_buckets(spark, stored, path, whole=True)
+
+
+def prepare_load(spark: SparkSession, path: str, buckets: int, key: str = "company_id") -> int:
+    """Finish a stopped write, double the buckets of a table that has outgrown them, and return their number."""
+    finish_interrupted_write(spark, path)
+    stored = bucket_count(spark, path)
+    if stored is None:
+        return buckets
+    folder, fs = _fs_path(spark, path)
+    wanted, size = stored, fs.getContentSummary(folder).getLength()
+    while size > wanted * BUCKET_BYTES:
+        wanted *= 2
+    deal_anew(spark, path, wanted, key)
+    return wanted
+
+
 def replace_companies(spark: SparkSession, path: str, batch: DataFrame,
                       key: str = "company_id", buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace every stored row of each company in ``batch`` with the batch rows.
@@ -96,11 +135,11 @@ def replace_companies(spark: SparkSession, path: str, batch: DataFrame,
     ``path`` is a table partitioned by ``bucket``; it is created from the
     batch's schema when absent.  Other companies' rows stay as they are.
     """
-    finish_interrupted_write(spark, path)
+    buckets = prepare_load(spark, path, buckets, key)
     batch = batch.withColumn(BUCKET, bucket_of(key, buckets))
     cols = batch.columns
     if not path_exists(spark, path):
-        batch.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        batch.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
         return
     batch = materialize(batch)
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
@@ -119,7 +158,7 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     Re-applying a batch, or applying batches in any order, gives the same
     table, because the merge is a per-key maximum.  Returns the touched buckets.
     """
-    finish_interrupted_write(spark, path)
+    buckets = prepare_load(spark, path, buckets, bucket_key)
     batch = materialize(batch.withColumn(BUCKET, bucket_of(bucket_key, buckets)))
     cols = batch.columns
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]

@@ -26,7 +26,8 @@ from finpanel.sources.statements import (
     LINE_SCHEMA, PANEL_METRICS, latest_cells, pivot_cells, statement_cells,
 )
 from finpanel.sources.store import (
-    BUCKET, DEFAULT_BUCKETS, finish_interrupted_write, overwrite_buckets, upsert_latest,
+    BUCKET, DEFAULT_BUCKETS, bucket_count, bucket_of, deal_anew, finish_interrupted_write, overwrite_buckets,
+    upsert_latest,
 )
 
 CELL_KEY = ["company_id", "year", "metric"]
@@ -54,9 +55,11 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_root: str,
         return
     stored = spark.read.parquet(cells_path(state_root)).where(F.col(BUCKET).isin(touched))
     panel = pivot_cells(stored.drop(BUCKET), PANEL_METRICS)
-    panel = panel.withColumn(BUCKET, F.pmod(F.xxhash64("company_id"), F.lit(buckets)).cast("int"))
+    # The panel has as many buckets as the cells, so that both hold the same companies.
+    count = bucket_count(spark, cells_path(state_root))
     finish_interrupted_write(spark, panel_path(state_root))
-    overwrite_buckets(spark, panel, panel_path(state_root))
+    deal_anew(spark, panel_path(state_root), count)
+    overwrite_buckets(spark, panel.withColumn(BUCKET, bucket_of("company_id", count)), panel_path(state_root))
 
 
 def start_statement_stream(spark: SparkSession, source: str, state_root: str,

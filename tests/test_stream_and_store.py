@@ -74,6 +74,36 @@ def test_upsert_keeps_latest_version_in_any_order(spark, tmp_path):
     assert results[0] == results[1] == results[2] == [(1, 6, None), (2, 5, 1.0)]
 
 
+def test_buckets_follow_the_table(spark, tmp_path, monkeypatch):
+    """The table is dealt anew while its buckets are too large; then a batch leaves other buckets alone."""
+    path, schema = str(tmp_path / "table"), "company_id long, year int, v double"
+    replace_companies(spark, path, spark.createDataFrame([(i, 2020, i / 7) for i in range(3000)], schema), buckets=2)
+    assert store.bucket_count(spark, path) == 2
+    monkeypatch.setattr(store, "BUCKET_BYTES", 4000)
+    replace_companies(spark, path, spark.createDataFrame([(5, 2021, 1.0)], schema), buckets=2)
+    grown = store.bucket_count(spark, path)
+    assert grown > 2
+    monkeypatch.setattr(store, "BUCKET_BYTES", 1 << 20)
+    files = set(os.listdir(path)), {str(x): x.stat().st_mtime_ns for x in (tmp_path / "table").rglob("part-*")}
+    replace_companies(spark, path, spark.createDataFrame([(6, 2021, 1.0)], schema), buckets=2)
+    same = [x for x, t in files[1].items() if os.path.exists(x) and os.stat(x).st_mtime_ns == t]
+    assert set(os.listdir(path)) == files[0] and len({os.path.dirname(x) for x in same}) == grown - 1
+    rows = {(r["company_id"], r["year"]) for r in spark.read.parquet(path).collect()}
+    assert rows == {(i, 2020) for i in range(3000) if i not in (5, 6)} | {(5, 2021), (6, 2021)}
+
+
+def test_a_growing_stream_keeps_both_tables_in_step(spark, data_dir, tmp_path, monkeypatch):
+    lines = read_table(spark, os.path.join(data_dir, "odd"), "statement_lines")
+    source, state = str(tmp_path / "incoming"), str(tmp_path / "state")
+    monkeypatch.setattr(store, "BUCKET_BYTES", 50_000)
+    for part in range(2):
+        lines.where(F.pmod(F.xxhash64("upload_id"), F.lit(2)) == part).coalesce(1).write.parquet(f"{source}/{part}")
+        start_statement_stream(spark, f"{source}/*", state, buckets=2).awaitTermination()
+    assert store.bucket_count(spark, f"{state}/panel") == store.bucket_count(spark, f"{state}/cells") > 2
+    assert_same_rows(read_maintained_panel(spark, state).toPandas(), statement_panel(lines).toPandas(),
+                     ["company_id", "year"])
+
+
 class Stopped(Exception):
     """Stands for the end of the process in the middle of a write."""
 
