@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from finpanel.llm.texts import (Words, mixed, span_hashes, split_words, text_slices, texts_array, window_hashes,
                                 word_hashes)
 
-#: A line is boilerplate if more distinct texts of its source have it than either limit.
-MAX_TEXTS, MAX_SHARE = 20, 0.01
+#: A line is boilerplate if more than this share of its source's distinct texts have it, and more than a few.
+MAX_TEXTS, MAX_SHARE = 5, 0.01
 #: A document is depleted if less than this share of its words is outside boilerplate lines.
-MIN_LEFT = 0.3
+MIN_LEFT = 0.6
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 20, 30, 8
 
 _SYMBOL = np.zeros(256, bool)
@@ -163,7 +163,7 @@ def line_quality(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored.
     ``base_failed`` documents have under 20 words or over 30 % of their words in
     8-word windows that repeat within the text.  The others are kept unless
-    boilerplate lines hold over 70 % of their words.  Lines are compared trimmed,
+    boilerplate lines hold over 40 % of their words.  Lines are compared trimmed,
     in lower case and with all digits alike.  Exact copies of a text count once,
     so copies alone don't make a line boilerplate.  A null text has no words and
     fails; null sources form one source.
