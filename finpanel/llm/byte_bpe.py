@@ -32,6 +32,8 @@ BATCH_CHARS = 1 << 20
 # No match of the pattern holds white space after another character, and none looks
 # back: a new match always starts at white space that follows something else.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \t\r\n]")
+# White space as the pattern knows it, in runs that are too long for its backtracking.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=4)
@@ -54,9 +56,20 @@ def safe_pieces(text: str, size: int = LONG_TEXT) -> Iterator[str]:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text of any length.
+
+    A long run of white space is one match of the pattern, but for its last
+    character if more follows; it is merged without the pattern.
+    """
     if len(text) <= LONG_TEXT:
         return encoding.encode_ordinary(text)
-    return [i for piece in safe_pieces(text) for i in encoding.encode_ordinary(piece)]
+    ids, start = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        stop = gap.end() - (gap.end() < len(text))
+        ids += [i for piece in safe_pieces(text[start:gap.start()]) for i in encoding.encode_ordinary(piece)]
+        ids += encoding._encode_single_piece(text[gap.start():stop])
+        start = stop
+    return ids + [i for piece in safe_pieces(text[start:]) for i in encoding.encode_ordinary(piece)]
 
 
 def _rows(batch: pa.RecordBatch, encoding: tiktoken.Encoding) -> Iterator[pa.RecordBatch]:

@@ -87,3 +87,22 @@ def test_empty_tables(spark):
     none = documents(spark, []).where("false")
     assert byte_bpe.token_digests(byte_bpe.encode_and_decode(none)).count() == 0
     assert line_frequency.line_quality(none).count() == 0
+
+
+def test_very_long_white_space(encoding):
+    for gap in (" " * 2_000_000, "\n" * 1_200_000, " \n\x85" * 10_000):
+        text = f"a{gap}b's {gap}"
+        ids = byte_bpe.encode_text(encoding, text)
+        assert encoding.decode(ids) == text
+        # The last character of a gap goes with what follows it.
+        assert ids[-1] == byte_bpe.encode_text(encoding, gap)[-1]
+    short = "a" + " \n" * 8_000 + "b" + " " * 12_000
+    assert byte_bpe.encode_text(encoding, short + "x" * byte_bpe.LONG_TEXT) == encoding.encode_ordinary(
+        short + "x" * byte_bpe.LONG_TEXT)
+
+
+def test_boilerplate_alone_rejects_documents(spark):
+    """In the given documents, some have too few words outside lines that many texts of their source share."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    rows = line_frequency.line_quality(docs).where("not base_failed")
+    assert 0 < rows.where("not kept").count() < 0.01 * rows.count()
