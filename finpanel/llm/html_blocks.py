@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 #: Elements that don't end a block of text.
@@ -42,6 +44,19 @@ def _slots(tag: str, rest: str) -> list[int]:
     return [zlib.crc32(x.encode()) % PATH_SLOTS for x in names]
 
 
+def _tokens(page: str) -> Iterator[re.Match]:
+    """All tags, comments and raw elements; what is open at the end of the page is looked through once."""
+    at, last = 0, page.rfind(">")
+    while (start := page.find("<" if at <= last else "<!--", at)) >= 0:
+        if start > last and not page.startswith("<!--", start):
+            at = start
+            continue
+        token = _TOKEN.match(page, start)
+        if token:
+            yield token
+        at = token.end() if token else start + 1
+
+
 def text_blocks(page: str) -> list[Block]:
     """All blocks of a page in order: character references decoded, white space made single spaces.
 
@@ -52,6 +67,8 @@ def text_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, frozenset[int]]] = [("", frozenset())]
     pieces: list[str] = []
     in_link = linked = at = 0
+    #: How many elements of each name are open.
+    opened: Counter[str] = Counter()
 
     def finish() -> None:
         nonlocal linked
@@ -66,7 +83,7 @@ def text_blocks(page: str) -> list[Block]:
         pieces.append(text)
         linked += len(text) * in_link
 
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         if token.start() > at:
             add(page[at:token.start()])
         at = token.end()
@@ -81,14 +98,17 @@ def text_blocks(page: str) -> list[Block]:
             continue
         finish()
         if token["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            while opened[tag]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in VOID:
             if stack[-1][0] == "p" or tag in SELF_ENDING and stack[-1][0] == tag:
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             above = stack[-1][1]
             slots = _slots(tag, token["rest"])
+            opened[tag] += 1
             stack.append((tag, above if above.issuperset(slots) else above.union(slots)))
     add(page[at:])
     finish()

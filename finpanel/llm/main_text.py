@@ -48,9 +48,10 @@ def _arranged(pages: list[list[Block]]) -> Blocks:
 
 def fit(pages: DataFrame) -> Network:
     """A network that learned from made-up layouts with text from a bounded sample of ``pages``."""
-    sample = pages.where("html is not null").select(
-        F.xxhash64("html").alias("pick"), F.substring("html", 1, SAMPLE_CHARS).alias("html")).orderBy(
-        "pick").limit(SAMPLE_PAGES).collect()
+    known = pages.where("html is not null").withColumn("pick", F.xxhash64("html"))
+    picks = [row["pick"] for row in known.select("pick").distinct().orderBy("pick").limit(SAMPLE_PAGES).collect()]
+    sample = sorted(known.where(F.col("pick").isin(picks)).select(
+        "pick", F.substring("html", 1, SAMPLE_CHARS).alias("html")).dropDuplicates(["pick"]).collect())
     texts = [x.text for row in sample for x in text_blocks(row["html"])] or ["text"]
     rng = random.Random(11)
     batches = []

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import html
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from finpanel.llm import language_id, main_text, recurrent
+from finpanel.llm.html_blocks import text_blocks
 from finpanel.sources.tables import read_table
 
 from made_up import documents
@@ -112,3 +114,13 @@ def test_odd_pages(spark):
     assert {r["page_id"]: r["text"] for r in found}[1] == ""
     none = pages.where("false")
     assert main_text.extract(none, main_text.fit(none)).count() == 0
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.monotonic()
+    for part in ("<a <b ", "<div></x>", "<p class='a\">", "<!-- <i ", "x<"):
+        text_blocks("<p>Begin</p>" + part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 20
+    assert [x.text for x in text_blocks("<p>One <b two")] == ["One <b two"]
+    assert [x.text for x in text_blocks("<p>One <b <!-- two")] == ["One <b"]
+    assert [x.text for x in text_blocks("<div><ul><li>a<li>b</div>c<script>d")] == ["a", "b", "c"]
