@@ -21,8 +21,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: Bits of a level per key, and bits tested per key.
 BITS_PER_KEY, PROBES = 8, 4
-#: A cascade is sent to every task; a longer list is refused rather than sent.
-MAX_LISTED = 20_000_000
+#: Keys of a cascade's first level, and of all keys the share that its second level can expect.
+#: A cascade is sent to every task, so more keys are dealt out to several.
+MAX_LISTED, WRONG = 20_000_000, 0.03
 
 
 class Rule(NamedTuple):
@@ -107,8 +108,6 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         counts = left.agg(F.count_if(inside), F.count_if(~inside)).first()
         if not counts[0]:
             return Cascade(levels)
-        if counts[0] > MAX_LISTED:
-            raise ValueError(f"{counts[0]} keys are more than a cascade of {MAX_LISTED} may hold")
         bits = 64 * math.ceil(counts[0] * BITS_PER_KEY / 64)
         words = _filter_words(left.where(inside), len(levels), bits)
         levels.append((bits, words))
@@ -127,7 +126,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], listed: DataFrame) -> Da
     url that is null or has no ``://`` has an empty host and path.
     """
     split = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    blocked = build_cascade(listed, split.select(F.col("host").alias("key"))).contains(F.col("host"))
     match = matching_rule(F.col("host"), F.col("path"), rules)
-    return split.select("page_id", "host", "path", match["pattern"].alias("rule"),
-                        F.coalesce(match["verdict"], F.when(blocked, "block").otherwise("allow")).alias("verdict"))
+    hosts = split.select(F.col("host").alias("key")).distinct()
+    parts = 1 + int(max(listed.count(), WRONG * hosts.count())) // MAX_LISTED
+
+    def judged(part: int) -> DataFrame:
+        """The pages whose hosts fall to one of the cascades."""
+        def own(key: str) -> Column:
+            return F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)) == part
+
+        blocked = build_cascade(listed.where(own("key")), hosts.where(own("key"))).contains(F.col("host"))
+        return split.where(own("host")).select(
+            "page_id", "host", "path", match["pattern"].alias("rule"),
+            F.coalesce(match["verdict"], F.when(blocked, "block").otherwise("allow")).alias("verdict"))
+
+    return reduce(DataFrame.unionByName, map(judged, range(parts)))

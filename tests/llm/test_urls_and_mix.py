@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from finpanel.llm import queries, source_mix
+from finpanel.llm import queries, source_mix, url_cascade
 from finpanel.llm.url_cascade import Rule, build_cascade, judge_urls
 
 from made_up import documents, texts, words_of
@@ -34,6 +34,14 @@ def test_rules_and_listed_hosts(spark):
     assert judge_urls(pages.where("false"), RULES, listed).count() == 0
 
 
+def test_a_long_list_is_dealt_to_several_cascades(spark, monkeypatch):
+    monkeypatch.setattr(url_cascade, "MAX_LISTED", 100)
+    pages = spark.range(900).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h"), "id", F.lit(".org/")).alias("url"))
+    listed = spark.range(0, 900, 3).select(F.concat(F.lit("h"), "id", F.lit(".org")).alias("key"))
+    got = judge_urls(pages, RULES, listed).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == {i: "allow" if i % 3 else "block" for i in range(900)}
+
+
 def test_hosts_of_every_unwanted_kind_are_blocked(spark, tmp_path):
     kinds = ("ads", "adult", "bets", "casino", "pills", "spam", "news")
     rows = [(i, f"http://m.{x}-x.example.org/a") for i, x in enumerate(kinds)]
