@@ -27,8 +27,8 @@ from finpanel.llm.mapped_arrays import mapped, share
 from finpanel.llm.texts import release_memory, span_hashes, text_slices
 from finpanel.llm.word_lexicon import LONGEST, Lexicon, compile_lexicon
 
-#: Words in the lexicon, the most frequent of all documents.
-LEXICON_WORDS = 50_000
+#: One in so many words of all documents must be a word that enters the lexicon, so it can't have more.
+LEXICON_WORDS = 300_000
 #: Characters that are split and looked up together.
 TOGETHER = 1 << 20
 
@@ -166,8 +166,8 @@ def _texts(batch: pa.RecordBatch) -> list[str]:
     return [(x.as_py() or b"").decode("utf-8", "replace") for x in batch["text"].cast(pa.binary())]
 
 
-def frequent_words(docs: DataFrame, tables: tuple[np.ndarray, np.ndarray], limit: int) -> list[bytes]:
-    """The ``limit`` most frequent words of all documents, as far as the lexicon takes them."""
+def frequent_words(docs: DataFrame, tables: tuple[np.ndarray, np.ndarray], rarest: int) -> list[bytes]:
+    """The words that make up one in ``rarest`` words or more of all documents, as far as the lexicon takes them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, TOGETHER):
@@ -180,8 +180,9 @@ def frequent_words(docs: DataFrame, tables: tuple[np.ndarray, np.ndarray], limit
         release_memory()
 
     counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word binary, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [bytes(row["word"]) for row in top.collect()]
+    words = counted.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = words.agg(F.sum("n")).first()[0] or 0
+    return [bytes(row["word"]) for row in words.where(F.col("n") * rarest >= total).select("word").collect()]
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str | None = None, lexicon_words: int = LEXICON_WORDS) -> DataFrame:

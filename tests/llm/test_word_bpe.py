@@ -24,7 +24,7 @@ def library():
         return word_bpe.vocabulary(file.read()).tokenizer
 
 
-@pytest.mark.parametrize("size", [0, 40])
+@pytest.mark.parametrize("size", [0, 100])
 def test_ids_are_those_of_the_library(spark, library, monkeypatch, size):
     """With hardly any known word and with some; long texts are cut."""
     monkeypatch.setattr(word_bpe, "TOGETHER", 5000)
