@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.numeric import div
 from finpanel.operators.assumptions import anchor_rows, market_snapshot
+from finpanel.operators.ratios import add_profit_lines, add_turnover_days, by_year
 from finpanel.operators.valuation import RUPEES_PER_CRORE
 
 #: Value ranges per unit whose counts are summed up on their own.
@@ -64,6 +65,27 @@ def sector_peers(ratio_panel: DataFrame, companies: DataFrame, sectors: DataFram
         "company_id", "year", "metric", "sector_code", "value", "n_peers", "sector_median", "peer_rank")
 
 
+def sector_trends(panel: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Each sector's sales, growth, margin, return and concentration per year, in percent of sums over its companies.
+
+    Growth compares the companies that report sales for both this calendar year and
+    the one before, so entering or leaving the panel doesn't move it.
+    """
+    c = F.col
+    df = add_turnover_days(add_profit_lines(panel))
+    last_year = F.when(F.lag("year").over(by_year()) == c("year") - 1, F.lag("sales").over(by_year()))
+    df = df.withColumn("last_sales", last_year).join(company_sectors(companies, sectors), "company_id")
+
+    def share(part: str, whole: str) -> Column:
+        both = c(part).isNotNull() & c(whole).isNotNull()
+        return F.lit(100.0) * F.try_divide(F.sum(F.when(both, c(part))), F.sum(F.when(both, c(whole))))
+
+    return df.groupBy("sector_code", "year").agg(
+        F.count("*").alias("n_companies"), F.sum("sales").alias("sales"), (share("sales", "last_sales") - 100).alias("sales_growth"),
+        share("ebitda", "sales").alias("ebitda_margin"), share("ebit", "capital_employed").alias("roce"),
+        (F.lit(100.0) * F.try_divide(F.max("sales"), F.sum("sales"))).alias("top_share"))
+
+
 def others_median(multiples: DataFrame) -> DataFrame:
     """``company_id``, ``n_peers`` and ``peer_multiple``: the median without the company's own multiple.
 

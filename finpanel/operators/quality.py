@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.functions.numeric import div, flag
+from finpanel.functions.numeric import div, flag, rnd
 from finpanel.operators.assumptions import LOCKED_COLUMNS, anchor_rows
+from finpanel.operators.ratios import add_profit_lines
 from finpanel.operators.valuation import RUPEES_PER_CRORE, SCENARIOS
 
 CHECK_COLUMNS = ["company_id", "stage", "check", "passed", "detail"]
@@ -73,6 +74,23 @@ RECONCILIATION_CHECKS = tuple(f"match_{k}" for k in LOCKED_COLUMNS) + ("tg_below
                                                                         "capex_above_dep")
 
 
+def statement_reconciliation(panel: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Reported totals and profits of each company year against the lines they are made of.
+
+    The liabilities side must equal total assets, pre-tax profit must follow from
+    EBIT, and net profit from pre-tax profit.  Nothing is corrected.
+    """
+    c = F.col
+    checks = {"balance_total": (c("total_debt"), c("total_assets")),
+              "pre_tax_profit": (c("ebt"), c("ebit") - c("interest") + c("other_income")),
+              "net_profit": (c("net_profit"), c("ebt") - c("tax"))}
+    rows = add_profit_lines(panel).select("company_id", "year", F.inline(F.array(*(
+        F.struct(F.lit(name).alias("check"), reported.alias("reported"), expected.alias("expected"))
+        for name, (reported, expected) in checks.items()))))
+    gap = c("reported") - c("expected")
+    return rows.select("*", rnd(gap, 2).alias("gap"), flag(F.abs(gap) <= F.abs("reported") * tolerance).alias("passed"))
+
+
 def valuation_check(valuation: DataFrame) -> DataFrame:
     """Exactly the three scenarios, values rising bear < base < bull, every EV positive."""
     c = F.col

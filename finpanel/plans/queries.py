@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finpanel.operators import assumptions, quality, ratios, reshape, trends
+from finpanel.operators import assumptions, peers, quality, ratios, reshape, trends
 from finpanel.plans import jobs
 from finpanel.plans.pipeline import Pipeline
 from finpanel.session import scratch_dir
@@ -321,6 +321,11 @@ def sector_peers(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).sector_peers
 
 
+def sector_trends(spark: SparkSession, root: str) -> DataFrame:
+    p = _p(spark, root)
+    return peers.sector_trends(p.panel, p.companies, p.sectors)
+
+
 def peer_valuation(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).peer_valuation
 
@@ -367,6 +372,10 @@ def assumption_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).reconciliation(stored).select(*CHECK_COLUMNS)
 
 
+def statement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.statement_reconciliation(_p(spark, root).panel)
+
+
 def valuation_check(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).valuation_check.select(*CHECK_COLUMNS)
 

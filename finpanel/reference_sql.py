@@ -129,6 +129,8 @@ QUERY_RELATIONS = {
     "market_comparison": "market_comparison",
     "capex_check": "capex_check",
     "sector_peers": "sector_peers",
+    "sector_trends": "sector_trends",
+    "statement_reconciliation": "statement_reconciliation",
     "peer_valuation": "peer_valuation",
     "forecast_backtest": "forecast_backtest",
 }

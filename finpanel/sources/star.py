@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finpanel.functions.numeric import halfup_decimal
+from finpanel.session import materialize
 from finpanel.sources.store import (
-    BUCKET, DEFAULT_BUCKETS, read_stored, replace_companies,
+    BUCKET, DEFAULT_BUCKETS, path_exists, read_stored, replace_companies,
 )
 
 INCOME_AMOUNTS = (
@@ -90,6 +91,30 @@ def ratio_facts(ratio_panel: DataFrame, companies: DataFrame) -> DataFrame:
                      halfup_decimal("roce", 10, 4).alias("roce"), *RATIO_FLAGS)
 
 
+REJECT_COLUMNS = ("table_name", "company_id", "fiscal_year", "column_name", "value")
+
+
+def fact_rejects(ratio_panel: DataFrame, companies: DataFrame) -> DataFrame:
+    """Panel values of registered companies that the decimal type of their fact column can't hold.
+
+    The facts have NULL in their place, so each value is either there or here.
+    """
+    columns = [F.struct(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+                        F.when(halfup_decimal(f.name, f.dataType.precision, f.dataType.scale).isNull(),
+                               F.col(f.name)).alias("value"))
+               for table, schema in FACT_TABLES.items() for f in schema if isinstance(f.dataType, T.DecimalType)]
+    return _registered(ratio_panel, companies).select(
+        "company_id", F.col("year").alias("fiscal_year"), F.inline(F.array(*columns))).where(
+        "value is not null").select(*REJECT_COLUMNS)
+
+
+def _store_rejects(spark: SparkSession, path: str, rejects: DataFrame, loaded: DataFrame) -> None:
+    """Replace the loaded companies' rejects; there are few, so the table is written as a whole."""
+    if path_exists(spark, path):
+        rejects = spark.read.parquet(path).join(loaded, "company_id", "left_anti").unionByName(rejects)
+    materialize(rejects).write.mode("overwrite").parquet(path)
+
+
 def company_dimension(companies: DataFrame) -> DataFrame:
     return companies.select("company_id", "ticker", "company_name", "sector_code")
 
@@ -106,9 +131,11 @@ def load_star(spark: SparkSession, root: str, ratio_panel: DataFrame, companies:
               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Load the enriched panel into the star, replacing the loaded companies' rows.
 
-    Tables that don't exist yet are created with the declared types.  Facts of companies missing from the company table are not loaded.  Returns
-    one row per table and loaded company with that company's row count after
-    the load.  Loading the same batch twice gives the same tables.
+    Tables that don't exist yet are created with the declared types.  Facts of
+    companies missing from the company table are not loaded, and values that a
+    column can't hold go to the table ``rejects`` beside the star.  Returns one row
+    per table and loaded company with that company's row count after the load.
+    Loading the same batch twice gives the same tables.
     """
     dim = company_dimension(companies)
     batch = {
@@ -121,6 +148,7 @@ def load_star(spark: SparkSession, root: str, ratio_panel: DataFrame, companies:
                       dim.join(loaded, "company_id", "left_semi"), buckets=buckets)
     for name, facts in batch.items():
         replace_companies(spark, f"{root}/{name}", facts, buckets=buckets)
+    _store_rejects(spark, f"{root}/rejects", fact_rejects(ratio_panel, companies), loaded)
     star = read_star(spark, root)
     counts = []
     for name, df in star.items():

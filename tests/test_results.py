@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from finpanel.functions.numeric import halfup_decimal
 from finpanel.operators.assumptions import COST_LINES, margin_driver
-from finpanel.operators.ratios import sales_fill, sales_gaps
+from finpanel.operators.ratios import ratio_panel, sales_fill, sales_gaps
 from finpanel.plans import jobs
+from finpanel.sources import star
 from finpanel.sources.statements import PANEL_SCHEMA
 
 
@@ -47,3 +48,26 @@ def test_companies_without_first_sales_are_reported(spark):
     rows = [{"company_id": c, "year": y, "sales": s} for c, y, s in (
         (1, 2020, None), (1, 2021, 5.0), (2, 2020, 3.0), (2, 2021, None))]
     assert [tuple(r) for r in sales_gaps(sales_fill(panel(spark, rows))).collect()] == [(1, 1, 2020)]
+
+
+def test_facts_are_in_the_star_or_rejected(spark, tmp_path):
+    """Made-up amounts around the limits of the decimal types; a corrected company leaves the rejects."""
+    companies = spark.createDataFrame([(c, "T", "N", None) for c in (1, 2)],
+                                      "company_id long, ticker string, company_name string, sector_code string")
+    root, huge = str(tmp_path), 1e13
+
+    def load(rows):
+        star.load_star(spark, root, ratio_panel(panel(spark, rows)), companies, buckets=2)
+        return {(r["table_name"], r["company_id"], r["column_name"]): r["value"]
+                for r in spark.read.parquet(f"{root}/rejects").collect()}
+
+    rows = [{"company_id": 1, "year": 2020, "sales": huge, "debt": -huge, "tax": huge - 0.01},
+            {"company_id": 2, "year": 2020, "sales": 1.0, "debt": 2 * huge}, {"company_id": 3, "year": 2020, "sales": huge}]
+    first = load(rows)
+    assert first == {("income_statement", 1, "sales"): huge, ("balance_sheet", 1, "debt"): -huge,
+                     ("balance_sheet", 1, "capital_employed"): -huge, ("balance_sheet", 2, "debt"): 2 * huge,
+                     ("balance_sheet", 2, "capital_employed"): 2 * huge}
+    stored = {r["company_id"]: r for r in star.read_star(spark, root)["income_statement"].collect()}
+    assert set(stored) == {1, 2} and stored[1]["sales"] is None and float(stored[1]["tax"]) == huge - 0.01
+    assert load(rows[:1]) == first
+    assert load([{"company_id": 1, "year": 2020, "sales": 5.0}]) == {k: v for k, v in first.items() if k[1] == 2}
