@@ -14,6 +14,7 @@ uses them as fractions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -250,6 +251,11 @@ def passing_companies(locked: DataFrame) -> DataFrame:
     return locked.where(all_pass)
 
 
+def passed_all(locked: DataFrame) -> DataFrame:
+    """``locked`` with ``passed``, whether the company passes every gate."""
+    return locked.withColumn("passed", reduce(lambda a, b: a & b, map(flag, preflight_conditions().values())))
+
+
 # ------------------------------------------------------------ multiples
 
 def implied_multiples(valuation: DataFrame, profit: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finpanel.operators import assumptions, peers, quality, ratios, reshape, trends
+from finpanel.operators import assumptions, peers, quality, ratios, reshape, shock_windows, suppliers, trends
 from finpanel.plans import jobs
 from finpanel.plans.pipeline import Pipeline
 from finpanel.session import scratch_dir
@@ -326,6 +326,15 @@ def sector_trends(spark: SparkSession, root: str) -> DataFrame:
     return peers.sector_trends(p.panel, p.companies, p.sectors)
 
 
+def shock_window_values(spark: SparkSession, root: str) -> DataFrame:
+    p = _p(spark, root)
+    return shock_windows.shock_window_values(p.panel, p.market_inputs)
+
+
+def supplier_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return suppliers.supplier_comparison(read_table(spark, root, "statement_lines"), read_table(spark, root, "agency_lines"))
+
+
 def peer_valuation(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).peer_valuation
 

@@ -130,6 +130,7 @@ QUERY_RELATIONS = {
     "capex_check": "capex_check",
     "sector_peers": "sector_peers",
     "sector_trends": "sector_trends",
+    "supplier_comparison": "supplier_comparison",
     "statement_reconciliation": "statement_reconciliation",
     "peer_valuation": "peer_valuation",
     "forecast_backtest": "forecast_backtest",

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-INPUT_TABLES = ("statement_lines", "market_inputs", "companies", "sectors", "ticker_requests")
+INPUT_TABLES = ("statement_lines", "market_inputs", "companies", "sectors", "ticker_requests", "agency_lines")
 
 
 def table_path(root: str, name: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from test_valuation import N, model
 
 from finpanel.operators.implied_growth import with_lowest_root
+from finpanel.operators.shock_windows import shock_window_values
 from finpanel.plans import jobs
 from finpanel.plans.pipeline import Pipeline
 from finpanel.sources.tables import write_csv
@@ -67,6 +68,21 @@ def test_implied_growth_gives_the_market_value(pipe):
     assert found and len(rows) > found
 
 
+def test_values_with_other_years_left_out(pipe):
+    rows = shock_window_values(pipe.panel, pipe.market_inputs).toPandas()
+    assert (rows.groupby("window").size() == pipe.panel.select("company_id").distinct().count()).all()
+    usual = rows[rows["window"] == "2020-2021"]
+    base = {r["company_id"]: r["value_per_share"] for r in pipe.valuation.where("scenario = 'base'").collect()}
+    assert set(usual[usual["passed"]]["company_id"]) == set(base)
+    for row in usual[usual["value_base"].notna()].itertuples():
+        assert row.value_base == pytest.approx(base[row.company_id], abs=0.0051) and row.base_gap == 0
+    # A company without rows in these years has the same figures in every window.
+    present = {r[0] for r in pipe.panel.where("year between 2020 and 2022").select("company_id").distinct().collect()}
+    others = rows[~rows["company_id"].isin(present)].drop(columns="window")
+    assert others.drop_duplicates().groupby("company_id").size().le(1).all()
+    assert (rows["base_gap"].fillna(0) != 0).any()
+
+
 def test_lowest_root(spark):
     cases = [([1.0, 0.0, -1.0], -1.0), ([1.0, 0.0, 1.0], None), ([1.0, -1.0, 0.0], 0.0), ([0.0, 1.0, -1.5], 1.5),
              ([0.0, 1.0, -2.0], None), ([1.0, -1.0, 0.24], 0.4), ([None, 1.0, 0.0], None)]
