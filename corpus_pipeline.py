@@ -16,11 +16,15 @@ from finpanel.sources.tables import read_table
 
 #: Columns of ``documents``.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: A document stays if its letters belong to one language with this probability, on average.  Of the
+#: documents of known languages, one in a thousand falls below, mostly single words and lists.
+MIN_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text has no language; fills in a missing ``lang``."""
-    found = language_id.identify(docs, COLUMNS[1:]).where(F.col("lang_pred") != language_id.UNKNOWN)
+    """Drops documents whose text is in no language, or in none for certain; fills in a missing ``lang``."""
+    found = language_id.identify(docs, COLUMNS[1:]).where(
+        (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_SCORE))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -38,8 +42,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that each source has its share of the words."""
-    mix = source_mix.mix_sources(docs, carry=("text", "lang", "n_chars")).where("copies > 0")
+    """Repeats or leaves out documents so that each source has its share of the words.
+
+    Documents that have no words left are left out.
+    """
+    mix = source_mix.mix_sources(docs, carry=("text", "lang", "n_chars")).where("copies > 0 and size > 0")
     return mix.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*COLUMNS)
 
 
