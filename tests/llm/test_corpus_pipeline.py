@@ -36,3 +36,13 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert [x.count() for _, x in stages(spark, documents(spark, []).where("false"), tmp_path)] == [0] * 5
+
+
+def test_uncertain_languages_and_emptied_texts_go(spark, monkeypatch):
+    """Made-up scores stand for the network's; a text without words is in no mix."""
+    rows = [(i, text, None, "a", 5) for i, text in enumerate(["one two", "", " \n", "three four"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    scored = docs.withColumns({"lang_pred": F.lit("en"), "score": F.when(F.col("doc_id") == 3, 0.4).otherwise(0.9)})
+    monkeypatch.setattr(corpus_pipeline.language_id, "identify", lambda docs, carry: scored)
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2}
+    assert {r["doc_id"] for r in corpus_pipeline.mixed(spark, docs, "").collect()} == {0, 3}
