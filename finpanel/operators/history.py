@@ -20,6 +20,14 @@ from finpanel.sources.statements import pivot_cells, statement_cells
 CELL = ["company_id", "year", "metric"]
 #: Parts that the lines of one company are dealt into while they meet its snapshots.
 LINE_PARTS = 32
+#: The steps from one valuation to the next, each with the inputs that it replaces.
+BRIDGE_STEPS = {
+    "statements": ("sales0", "nwc0", "debt0", "cash0", "shares0"),
+    "growth": ("growth_base",),
+    "margin": ("margin_base",),
+    "reinvestment": ("dep_pct", "capex_pct", "tax_rate"),
+    "discounting": ("wacc", "tg"),
+}
 
 
 def at_snapshot() -> Column:
@@ -83,3 +91,36 @@ def valuation_history(lines: DataFrame, market_inputs: DataFrame) -> DataFrame:
     before = F.lag("value_base").over(Window.partitionBy("company_id").orderBy("as_of"))
     return every.select("company_id", "as_of", "anchor_year", "wacc", "value_bear", "value_base", "value_bull",
                         rnd(F.col("value_base") - before, 2).alias("base_change"))
+
+
+def valuation_bridge(lines: DataFrame, market_inputs: DataFrame) -> DataFrame:
+    """Why the base value per share moved between snapshots: one row per step of ``BRIDGE_STEPS``.
+
+    The inputs of the valuation before are replaced step by step, each on top of
+    the last, so the effects add up to the whole move.  A snapshot is left out
+    unless it and the one before it both have a base value.
+    """
+    c, names = F.col, [name for group in BRIDGE_STEPS.values() for name in group]
+    locked, anchors = snapshot_inputs(lines, market_inputs)
+    known = valuation.passing_companies(locked).join(anchors, "company_id").select(
+        "company_id.*", F.struct(*names).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("company_id").orderBy("as_of"))
+    pairs = (market_inputs.select("company_id", "as_of").distinct().join(known, ["company_id", "as_of"], "left")
+             .withColumn("before", before).where("now is not null and before is not null"))
+    # Row k holds the inputs after k steps; row 0 is the valuation before.
+    drivers, mixes = [None, *BRIDGE_STEPS], []
+    for k, driver in enumerate(drivers):
+        replaced = {name for done in drivers[1:k + 1] for name in BRIDGE_STEPS[done]}
+        mixes.append(F.struct(F.lit(k).alias("step"), F.lit(driver).cast("string").alias("driver"), *(
+            c("now" if name in replaced else "before")[name].alias(name) for name in names)))
+    case = valuation.constant_case(*map(c, ("wacc", "tg", "growth_base", "margin_base", "dep_pct", "capex_pct", "tax_rate")))
+    values = valuation.with_value_per_share(
+        pairs.select("company_id", "as_of", F.inline(F.array(*mixes))), case, "value_after")
+    steps = Window.partitionBy("company_id", "as_of").orderBy("step")
+    whole = steps.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return values.select(
+        "company_id", "as_of", "step", "driver", F.lag("value_after").over(steps).alias("value_before"), "value_after",
+        F.first("value_after").over(whole).alias("start"), F.last("value_after").over(whole).alias("end"),
+    ).where("step > 0 and start is not null and end is not null").select(
+        "company_id", "as_of", "step", "driver", "value_before", "value_after",
+        rnd(c("value_after") - c("value_before"), 2).alias("effect"))

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finpanel.functions.numeric import rnd
 from finpanel.operators import assumptions, quality, ratios, valuation
 from finpanel.operators.valuation import PREFLIGHT_CHECKS
 from finpanel.plans.pipeline import Pipeline
 from finpanel.session import materialize
 from finpanel.sources.statements import PANEL_SCHEMA, statement_panel, statement_quarantine
-from finpanel.sources.store import replace_companies
+from finpanel.sources.store import finish_interrupted_write, path_exists, read_stored, replace_companies
 from finpanel.sources.tables import scan_csv, scan_optional, write_csv
 
 log = logging.getLogger(__name__)
@@ -157,6 +158,35 @@ def valuation_run(p: Pipeline, root: str, stored_locked_path: str | None = None)
         *[F.when(valued, c(f"_{s}") / 100).alias(f"value_{s}") for s in ("bear", "base", "bull")])
 
 
+def _rounded_base(values: DataFrame, name: str) -> DataFrame:
+    """Base value per share of each valued company, to 2 places, as column ``name``."""
+    return values.where("scenario = 'base'").select("company_id", rnd("value_per_share", 2).alias(name))
+
+
+def refresh_valuations(spark: SparkSession, table_path: str, report_path: str, lines: DataFrame, new_lines: DataFrame,
+                       market_inputs: DataFrame) -> DataFrame:
+    """Bring the stored valuations up to date with new statement lines; return how each value moved.
+
+    ``lines`` holds all lines, the new ones included.  Only companies with a new
+    line are valued again, and only their rows are replaced; one that no longer
+    passes every gate loses its rows.  The report, one row per such company, is
+    stored at ``report_path`` before the table changes.  Applying the same lines
+    again changes no value.
+    """
+    concerned = materialize(new_lines.select("company_id").distinct())
+    valued = materialize(Pipeline(lines.join(concerned, "company_id", "left_semi"), market_inputs).valuation)
+    finish_interrupted_write(spark, table_path)
+    stored = read_stored(spark, table_path, valued.schema) if path_exists(spark, table_path) else valued.limit(0)
+    before, after = F.col("value_before"), F.col("value_after")
+    outcome = (F.when(before.isNull() & after.isNotNull(), "added").when(before.isNotNull() & after.isNull(), "removed")
+               .when(before != after, "revised").otherwise("unchanged"))
+    report = write_table(concerned.join(_rounded_base(stored, "value_before"), "company_id", "left")
+                         .join(_rounded_base(valued, "value_after"), "company_id", "left")
+                         .withColumn("outcome", outcome), report_path)
+    replace_companies(spark, table_path, valued, companies=concerned)
+    return report
+
+
 def write_integrity(p: Pipeline, checks_path: str, stored_locked: DataFrame | None = None
                     ) -> DataFrame:
     """Write every integrity check row (stage and detail included); return the report."""

@@ -156,6 +156,10 @@ class Pipeline:
     def valuation_history(self) -> DataFrame:
         return history.valuation_history(self.lines, self._need(self.market_inputs, "market_inputs"))
 
+    @cached_property
+    def valuation_bridge(self) -> DataFrame:
+        return history.valuation_bridge(self.lines, self._need(self.market_inputs, "market_inputs"))
+
     @cached_property
     def forecast_backtest(self) -> DataFrame:
         return backtest.forecast_backtest(self.panel, self.shock_years)

@@ -313,6 +313,10 @@ def valuation_history(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).valuation_history
 
 
+def valuation_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return _p(spark, root).valuation_bridge
+
+
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return _p(spark, root).forecast_backtest
 

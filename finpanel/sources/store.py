@@ -71,6 +71,8 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 def _move_buckets(spark: SparkSession, staging: str, path: str) -> None:
     """Put staged buckets in the place of the table's; a copy of the whole table replaces all it has."""
+    if bucket_count(spark, staging) is None:
+        return
     mode = "static" if staging.endswith(WHOLE) else "dynamic"
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(BUCKET).parquet(path))
@@ -128,12 +130,21 @@ def prepare_load(spark: SparkSession, path: str, buckets: int, key: str = "compa
     return wanted
 
 
-def replace_companies(spark: SparkSession, path: str, batch: DataFrame,
-                      key: str = "company_id", buckets: int = DEFAULT_BUCKETS) -> None:
+def _empty_buckets(spark: SparkSession, path: str, buckets: list[int], schema: T.StructType) -> None:
+    """Overwrite buckets that lost their last row, which a dynamic overwrite would leave as they were."""
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name != BUCKET]))
+    for bucket in buckets:
+        nothing.write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
+
+
+def replace_companies(spark: SparkSession, path: str, batch: DataFrame, key: str = "company_id",
+                      buckets: int = DEFAULT_BUCKETS, companies: DataFrame | None = None) -> None:
     """Replace every stored row of each company in ``batch`` with the batch rows.
 
     ``path`` is a table partitioned by ``bucket``; it is created from the
     batch's schema when absent.  Other companies' rows stay as they are.
+    ``companies`` names the companies to replace where some may have no row in
+    the batch: those lose theirs.  It must then name every company of the batch.
     """
     buckets = prepare_load(spark, path, buckets, key)
     batch = batch.withColumn(BUCKET, bucket_of(key, buckets))
@@ -142,12 +153,18 @@ def replace_companies(spark: SparkSession, path: str, batch: DataFrame,
         batch.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
         return
     batch = materialize(batch)
-    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    keys = (batch if companies is None else companies).select(key).distinct()
+    touched = [r[0] for r in keys.select(bucket_of(key, buckets)).distinct().collect()]
     stored = read_stored(spark, path, batch.schema).where(F.col(BUCKET).isin(touched)).select(*cols)
-    keys = batch.select(key).distinct()
     kept = stored.join(keys, key, "left_anti").select(*cols)
     merged = kept.unionByName(batch)
+    emptied = []
+    if companies is not None:
+        merged = materialize(merged)
+        held, filled = ({r[0] for r in df.select(BUCKET).distinct().collect()} for df in (stored, merged))
+        emptied = sorted(held - filled)
     overwrite_buckets(spark, merged, path)
+    _empty_buckets(spark, path, emptied, batch.schema)
 
 
 def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],

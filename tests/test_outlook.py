@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from frames import assert_same_rows
 from pyspark.errors import AnalysisException
@@ -11,10 +12,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from test_valuation import N, model
 
+from finpanel.operators.history import snapshot_inputs
 from finpanel.operators.implied_growth import with_lowest_root
 from finpanel.operators.shock_windows import shock_window_values
+from finpanel.operators.valuation import passing_companies
 from finpanel.plans import jobs
 from finpanel.plans.pipeline import Pipeline
+from finpanel.sources.store import replace_companies
 from finpanel.sources.tables import write_csv
 
 
@@ -43,6 +47,71 @@ def test_history_values_what_was_known(pipe):
     assert_same_rows(pipe.valuation_history.toPandas(), want, ["company_id", "as_of"])
 
 
+def test_bridge_replaces_inputs_step_by_step(pipe):
+    locked, anchors = snapshot_inputs(pipe.lines, pipe.market_inputs)
+    inputs = {(r["company_id"]["company_id"], r["company_id"]["as_of"]): r.asDict()
+              for r in passing_companies(locked).join(anchors, "company_id").collect()}
+    groups = [("statements", ["sales0", "nwc0", "debt0", "cash0", "shares0"]), ("growth", ["growth_base"]),
+              ("margin", ["margin_base"]), ("reinvestment", ["dep_pct", "capex_pct", "tax_rate"]),
+              ("discounting", ["wacc", "tg"])]
+
+    def value(r):
+        return model(r["wacc"], r["tg"], [r["growth_base"]] * N, [r["margin_base"]] * N, r["dep_pct"], r["capex_pct"],
+                     r["tax_rate"], r["sales0"], r["nwc0"], r["debt0"], r["cash0"], r["shares0"])[1]
+
+    want, previous = {}, {}
+    for row in sorted(pipe.valuation_history.collect(), key=lambda r: (r["company_id"], r["as_of"])):
+        key, last = (row["company_id"], row["as_of"]), previous.get(row["company_id"])
+        previous[row["company_id"]] = row
+        if last is None or last["value_base"] is None or row["value_base"] is None:
+            continue
+        mixed = dict(inputs[last["company_id"], last["as_of"]])
+        for step, (driver, names) in enumerate(groups, 1):
+            start = value(mixed)
+            mixed |= {name: inputs[key][name] for name in names}
+            want[(*key, step, driver)] = (start, value(mixed))
+    got = {(r["company_id"], r["as_of"], r["step"], r["driver"]): r for r in pipe.valuation_bridge.collect()}
+    assert want and set(got) == set(want)
+    for key, (start, end) in want.items():
+        assert got[key]["value_before"] == pytest.approx(start) and got[key]["value_after"] == pytest.approx(end)
+        assert got[key]["effect"] == pytest.approx(end - start, abs=0.0051)
+
+
+def test_refresh_values_only_companies_with_new_lines(spark, pipe, tmp_path):
+    """Lines of a hash of their upload arrive late; one stored company without new lines has a made-up value."""
+    table, moves = str(tmp_path / "values"), str(tmp_path / "moves")
+    late = (F.pmod(F.xxhash64("upload_id"), F.lit(3)) == 0) & (F.col("company_id") % 3 != 0)
+    stored = Pipeline(pipe.lines.where(~late), pipe.market_inputs).valuation
+    others = stored.join(pipe.lines.where(late).select("company_id").distinct(), "company_id", "left_anti")
+    marked = others.agg(F.min("company_id")).first()[0]
+    assert marked is not None
+    stored = stored.withColumn("ev", F.when(F.col("company_id") == marked, -1.0).otherwise(F.col("ev")))
+    gone = pipe.lines.where(late).join(pipe.valuation, "company_id", "left_anti").agg(F.min("company_id")).first()[0]
+    extra = spark.createDataFrame([(gone, "base", *[7.0] * 7)], stored.schema)
+    stored = stored.where(F.col("company_id") != gone).unionByName(extra)
+    # So many buckets that the removed company has one of its own.
+    replace_companies(spark, table, stored, buckets=4096)
+    before = {r["company_id"]: r["value_per_share"] for r in stored.where("scenario = 'base'").collect()}
+    after = {r["company_id"]: r["value_per_share"] for r in pipe.valuation.where("scenario = 'base'").collect()}
+
+    def refresh():
+        rows = jobs.refresh_valuations(spark, table, moves, pipe.lines, pipe.lines.where(late), pipe.market_inputs)
+        return {r["company_id"]: r for r in rows.collect()}
+
+    first = refresh()
+    assert set(first) == {r[0] for r in pipe.lines.where(late).select("company_id").distinct().collect()}
+    for company, row in first.items():
+        old, new = (None if v.get(company) is None else float(np.rint(v[company] * 100) / 100) for v in (before, after))
+        assert (row["value_before"], row["value_after"]) == (old, new)
+        assert row["outcome"] == ("unchanged" if old == new else "added" if old is None else
+                                  "removed" if new is None else "revised")
+    assert first[gone]["outcome"] == "removed" and {r["outcome"] for r in first.values()} >= {"revised", "removed"}
+    want = pipe.valuation.withColumn("ev", F.when(F.col("company_id") == marked, -1.0).otherwise(F.col("ev"))).toPandas()
+    for _ in range(2):
+        assert_same_rows(spark.read.parquet(table).select(*want.columns).toPandas(), want, ["company_id", "scenario"])
+        assert {r["outcome"] for r in refresh().values()} == {"unchanged"}
+
+
 def test_implied_growth_gives_the_market_value(pipe):
     inputs = {r["company_id"]: r.asDict() for r in pipe.valuation_inputs.collect()}
     rows = pipe.market_implied_growth.collect()
