@@ -57,6 +57,17 @@ def test_replace_companies_is_idempotent(spark, tmp_path):
     assert once == twice == [(1, 2022, 9.0), (2, 2020, 3.0), (3, 2020, None)]
 
 
+@pytest.mark.parametrize("buckets", [1, 64])
+def test_named_companies_without_new_rows_lose_theirs(spark, tmp_path, buckets):
+    path, schema = str(tmp_path / "table"), "company_id long, year int, v double"
+    replace_companies(spark, path, spark.createDataFrame([(i, 2020, 1.0) for i in range(4)], schema), buckets=buckets)
+    named = spark.createDataFrame([(1,), (2,), (9,)], "company_id long")
+    for batch, want in (([(2, 2021, 5.0)], {(0, 2020), (2, 2021), (3, 2020)}), ([], {(0, 2020), (3, 2020)})):
+        for _ in range(2):
+            replace_companies(spark, path, spark.createDataFrame(batch, schema), buckets=buckets, companies=named)
+            assert {(r["company_id"], r["year"]) for r in spark.read.parquet(path).collect()} == want
+
+
 def test_upsert_keeps_latest_version_in_any_order(spark, tmp_path):
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
     schema = "company_id long, year int, metric string, uploaded_at timestamp, upload_id long, value double"
