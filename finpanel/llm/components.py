@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Links that one task writes, so that a small graph doesn't leave many small files.
 TASK_ROWS = 500_000
 
 
+def _with_lowest(ties: DataFrame, parts: int) -> DataFrame:
+    """``ties`` with ``low``, the smallest ``to`` of their node.
+
+    A node may have a large part of all ties.  They stay in ``parts`` groups, and only the
+    smallest of each group meet.
+    """
+    parted = ties.withColumn("part", F.pmod(F.xxhash64("to"), F.lit(parts)).cast("int"))
+    lowest = parted.groupBy("node", "part").agg(F.min("to").alias("low")).withColumn(
+        "low", F.min("low").over(Window.partitionBy("node")))
+    return parted.join(lowest, ["node", "part"]).drop("part")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the links ``a``, ``b``.
 
@@ -23,11 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before != (state := tied.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()):
         before, tasks = state, state[0] // TASK_ROWS + 1
         both = tied.unionByName(tied.select(F.col("to").alias("node"), F.col("node").alias("to"))).coalesce(tasks)
-        lowest = both.groupBy("node").agg(F.min("to").alias("low"))
-        large = both.where("to > node").join(lowest, "node").select(
+        large = _with_lowest(both, tasks).where("to > node").select(
             F.col("to").alias("node"), F.least("low", "node").alias("to")).coalesce(tasks)
-        lowest = large.groupBy("node").agg(F.min("to").alias("low"))
-        small = large.join(lowest, "node").select(
+        small = _with_lowest(large, tasks).select(
             F.explode(F.array(F.struct("node", F.col("low").alias("to")),
                               F.struct(F.col("to").alias("node"), F.col("low").alias("to")))).alias("tie"))
         tied = small.select("tie.*").where("node != to").coalesce(tasks).distinct().coalesce(tasks).checkpoint()

@@ -12,11 +12,11 @@ possible overlap is too small, and the sets of the remaining pairs are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.llm import packs
@@ -28,6 +28,10 @@ SHINGLE = 5
 MIN_PERCENT = 75
 #: Documents that one task compares with each other; larger families are split.
 BLOCK_ROWS = 1024
+#: Sizes of sets that link differ by less than this factor.
+BAND = 100 / MIN_PERCENT + 0.01
+#: Keys that a large family is spread over where its sets learn their blocks.
+SPREAD = 64
 SIGNATURE_BITS, FANOUT = 2048, 8
 
 
@@ -188,22 +192,47 @@ def _links_in_task(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "low": low, "links": links})
 
 
+def _blocks(families: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``family``, its ``block`` and the blocks that it has to meet, ``others``.
+
+    Sets of one family whose sizes differ too much to link are in bands that are not neighbours.  A
+    band holds as many blocks as it needs; sets of small families are all in block 0.
+    """
+    banded = families.select("node", F.col("component").alias("family"),
+                             F.floor(F.log("size") / math.log(BAND)).cast("int").alias("band"))
+    held = banded.groupBy("family", "band").agg(F.count("*").alias("rows"))
+    family, bands = Window.partitionBy("family"), Window.partitionBy("family").orderBy("band")
+    # A family has some fifty bands at most, however many sets it has.
+    large = held.withColumn("all", F.sum("rows").over(family)).where(F.col("all") > BLOCK_ROWS).withColumn(
+        "last", F.sum(F.ceil(F.col("rows") / BLOCK_ROWS)).over(bands))
+    near = bands.rangeBetween(-1, 1)
+    large = large.select(
+        "family", "band", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"), "last",
+        F.min(F.col("last") - F.ceil(F.col("rows") / BLOCK_ROWS)).over(near).alias("from"),
+        F.max("last").over(near).alias("to"),
+        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"))
+    # A large family is spread over several keys, so that its sets don't meet in one task here.
+    return banded.withColumn("spread", F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int")).join(
+        large, ["family", "band", "spread"], "left").select(
+        "family", "node",
+        F.coalesce(F.col("last") - 1 - F.pmod(F.xxhash64("node", F.lit(1)), "blocks"), F.lit(0)).alias("block"),
+        F.coalesce(F.sequence("from", F.col("to") - 1), F.array(F.lit(-1).cast("long"))).alias("others"))
+
+
 def _linked(sets: DataFrame, families: DataFrame) -> DataFrame:
     """``node``, ``low`` (a node that links lead to) and ``links`` (documents that it links with), to be
     summed by node.
 
     A family of more than ``BLOCK_ROWS`` sets is split into blocks; every block is
-    compared with itself and with every other one, each time in a task of its own.
+    compared with itself and with every other one of similar sizes, each time in a
+    task of its own.
     """
     tasks = families.count() // BLOCK_ROWS * 4 + 1
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    placed = (families.join(sizes, "component").withColumnRenamed("component", "family")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-              .join(sets, "node"))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    task = F.when(F.col("blocks") > 1, F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))
-                  ).otherwise(F.pmod(F.xxhash64("family"), F.lit(tasks)))
-    part = F.when(F.col("block") == F.col("other"), F.col("node")).otherwise(F.col("block"))
+    met = _blocks(families).join(sets, "node").withColumn("other", F.explode("others"))
+    whole = F.col("other") < 0
+    task = F.when(whole, F.pmod(F.xxhash64("family"), F.lit(tasks))).otherwise(
+        F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")))
+    part = F.when(whole | (F.col("block") == F.col("other")), F.col("node")).otherwise(F.col("block"))
     return met.select(task.alias("task"), "family", "node", "copies", part.alias("part"), "shingles").groupBy(
         "task").applyInArrow(_links_in_task, "node long, low long, links long")
 
@@ -234,14 +263,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
         "content", F.md5("shingles")).checkpoint()
 
     open_sets = known.where("shingles is not null and doc_id is not null")
-    copies = open_sets.select("content", "doc_id").distinct().groupBy("content").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies")).checkpoint()
+    copies = open_sets.select("content", "doc_id", F.col("n_shingles").alias("size")).distinct().groupBy("content").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.min("size").alias("size")).checkpoint()
     sets = open_sets.join(copies.select("content", F.col("node").alias("doc_id"), "copies"), ["content", "doc_id"]
                           ).dropDuplicates(["content", "doc_id"]).withColumnRenamed("doc_id", "node")
     keys = sets.select("node", F.explode("rare").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     near = keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    families = connected_components(near)
+    families = connected_components(near).join(copies.select("node", "size"), "node")
     found = _linked(sets.select("node", "copies", "shingles"), families).checkpoint()
     components = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from finpanel.llm import components as components_module
 from finpanel.llm import signature_tree
 
 from made_up import documents, texts, words_of
@@ -62,6 +63,16 @@ def test_chains_and_families_beyond_one_block(spark, monkeypatch):
     assert found(spark, made) == components(made)
 
 
+def test_large_family_of_many_sizes(spark, monkeypatch):
+    """Texts that begin alike and end sooner or later link only with those of similar length."""
+    monkeypatch.setattr(signature_tree, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(components_module, "TASK_ROWS", 20)
+    words = [f"w{i}" for i in range(200)]
+    made = [" ".join(words[:n]) for n in (*range(5, 12), *range(12, 60, 2), *range(60, 200, 9))]
+    random.Random(3).shuffle(made)
+    assert found(spark, made) == components(made)
+
+
 def test_every_link_counts_also_between_connected_documents(spark):
     """Three texts that are all alike have three links, and a copy adds one for each of them."""
     words = [f"w{i}" for i in range(100)]
