@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from finpanel.functions.numeric import halfup_decimal
 from finpanel.session import materialize
 from finpanel.sources.store import (
-    BUCKET, DEFAULT_BUCKETS, path_exists, read_stored, replace_companies,
+    DEFAULT_BUCKETS, bucket_count, deal_anew, path_exists, read_joinable, replace_companies,
 )
 
 INCOME_AMOUNTS = (
@@ -63,6 +63,7 @@ FACT_TABLES = {
     "balance_sheet": BALANCE_SCHEMA,
     "ratios": RATIO_SCHEMA,
 }
+STAR_TABLES = {"companies": COMPANY_SCHEMA, **FACT_TABLES}
 
 
 def _registered(ratio_panel: DataFrame, companies: DataFrame) -> DataFrame:
@@ -120,11 +121,7 @@ def company_dimension(companies: DataFrame) -> DataFrame:
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    tables = {"companies": COMPANY_SCHEMA, **FACT_TABLES}
-    bucketed = [T.StructField(BUCKET, T.IntegerType())]
-    return {name: read_stored(spark, f"{root}/{name}", T.StructType(schema.fields + bucketed))
-            .select(*schema.fieldNames())
-            for name, schema in tables.items()}
+    return {name: read_joinable(spark, f"{root}/{name}", schema) for name, schema in STAR_TABLES.items()}
 
 
 def load_star(spark: SparkSession, root: str, ratio_panel: DataFrame, companies: DataFrame,
@@ -148,6 +145,10 @@ def load_star(spark: SparkSession, root: str, ratio_panel: DataFrame, companies:
                       dim.join(loaded, "company_id", "left_semi"), buckets=buckets)
     for name, facts in batch.items():
         replace_companies(spark, f"{root}/{name}", facts, buckets=buckets)
+    # Tables join without a shuffle while they have equally many buckets: as many as the largest needs.
+    most = max(bucket_count(spark, f"{root}/{name}") or 0 for name in STAR_TABLES)
+    for name in STAR_TABLES:
+        deal_anew(spark, f"{root}/{name}", most)
     _store_rejects(spark, f"{root}/rejects", fact_rejects(ratio_panel, companies), loaded)
     star = read_star(spark, root)
     counts = []
@@ -162,13 +163,19 @@ def load_star(spark: SparkSession, root: str, ratio_panel: DataFrame, companies:
 
 
 def star_report(star: dict[str, DataFrame]) -> DataFrame:
-    """Inner join of the company dimension and the three facts on company and fiscal year."""
-    key = ["company_id", "fiscal_year"]
-    inc = star["income_statement"].select(*key, "sales", "ebitda", "ebitda_margin", "net_profit")
-    bal = star["balance_sheet"].select(*key, "debt", "capital_employed")
-    rat = star["ratios"].select(*key, "roce", "cash_conversion_cycle", "debt_to_ebitda")
+    """Inner join of the company dimension and the three facts on company and fiscal year.
+
+    The tables are stored by company.  Spark would shuffle them for a join on two columns, so
+    they join on the company, and the few years of each are matched by a condition.
+    """
+    inc = star["income_statement"].select("company_id", "fiscal_year", "sales", "ebitda", "ebitda_margin", "net_profit")
+    bal = star["balance_sheet"].select("company_id", F.col("fiscal_year").alias("balance_year"), "debt", "capital_employed")
+    rat = star["ratios"].select("company_id", F.col("fiscal_year").alias("ratio_year"), "roce", "cash_conversion_cycle",
+                                "debt_to_ebitda")
     dim = star["companies"].select("company_id", "company_name")
-    df = inc.join(bal, key, "inner").join(rat, key, "inner").join(dim, "company_id", "inner")
+    year = F.col("fiscal_year")
+    df = (inc.join(bal, "company_id").where(year - F.col("balance_year") == 0)
+          .join(rat, "company_id").where(year - F.col("ratio_year") == 0).join(dim, "company_id"))
     return df.select("company_id", "fiscal_year", "company_name", "sales", "ebitda",
                      "ebitda_margin", "net_profit", "debt", "capital_employed", "roce",
                      "cash_conversion_cycle", "debt_to_ebitda")

@@ -17,6 +17,9 @@ to the table first brings in the buckets from the copy that was left.
 A batch rewrites the buckets of its companies, so buckets must stay small: when
 they hold more than ``BUCKET_BYTES`` on average, the next load first writes the
 table anew with twice as many.  A bucket's number tells how many there are.
+
+Files carry their bucket's number as those of Spark's bucketed tables do, so tables
+with equally many buckets join by company without a shuffle (``read_joinable``).
 """
 
 from __future__ import annotations
@@ -33,14 +36,20 @@ BUCKET = "bucket"
 #: Buckets of a new table, and the average size at which their number is doubled.
 DEFAULT_BUCKETS = 64
 BUCKET_BYTES = 128 << 20
+#: What every stored table is dealt by, and the most buckets that file names tell apart.
+KEY = "company_id"
+MOST_NAMED = 1 << 16
 #: Ends the name of a staged copy that holds the whole table.
 WHOLE = "_whole"
 
 
 def bucket_of(key: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """The bucket of a key among ``buckets``, a power of two: numbers from there up to twice as many."""
+    """The bucket of a key among ``buckets``, a power of two: numbers from there up to twice as many.
+
+    The hash is that of Spark's bucketed tables.
+    """
     k = F.col(key) if isinstance(key, str) else key
-    return (F.pmod(F.xxhash64(k), F.lit(buckets)) + buckets).cast("int")
+    return F.pmod(F.hash(k), F.lit(buckets)) + buckets
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -69,13 +78,43 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
+def _write_buckets(rows: DataFrame, path: str, buckets: int, mode: str = "error", replaced: str = "dynamic") -> None:
+    """Write rows with their ``bucket`` as files that Spark can join bucket by bucket.
+
+    Spark writes such files for catalog tables alone, so one is there during the write.
+    """
+    name = f"written_{uuid.uuid4().hex}"
+    (rows.write.mode(mode).option("path", path).option("partitionOverwriteMode", replaced).partitionBy(BUCKET)
+     .bucketBy(min(buckets, MOST_NAMED), KEY).sortBy(KEY).saveAsTable(name))
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_joinable(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the columns of ``schema`` so that joins and windows by company need no shuffle.
+
+    This holds between tables with equally many buckets.
+    """
+    buckets = bucket_count(spark, path)
+    if buckets is None:
+        return read_stored(spark, path, schema)
+    name = f"read_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+              f"CLUSTERED BY ({KEY}) INTO {min(buckets, MOST_NAMED)} BUCKETS LOCATION '{location}'")
+    stored = spark.table(name)
+    # The frame has found its files by now; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _move_buckets(spark: SparkSession, staging: str, path: str) -> None:
     """Put staged buckets in the place of the table's; a copy of the whole table replaces all it has."""
-    if bucket_count(spark, staging) is None:
+    buckets = bucket_count(spark, staging)
+    if buckets is None:
         return
     mode = "static" if staging.endswith(WHOLE) else "dynamic"
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy(BUCKET).parquet(path))
+    _write_buckets(spark.read.parquet(staging), path, buckets, "overwrite", mode)
 
 
 def finish_interrupted_write(spark: SparkSession, path: str) -> None:
@@ -109,14 +148,14 @@ def bucket_count(spark: SparkSession, path: str) -> int | None:
     return 1 << int(found[0].getPath().getName().partition("=")[2]).bit_length() - 1 if found else None
 
 
-def deal_anew(spark: SparkSession, path: str, buckets: int, key: str = "company_id") -> None:
+def deal_anew(spark: SparkSession, path: str, buckets: int) -> None:
     """Write the whole table with another number of buckets, unless it has that number already."""
     if bucket_count(spark, path) not in (None, buckets):
-        stored = spark.read.parquet(path).withColumn(BUCKET, bucket_of(key, buckets))
+        stored = spark.read.parquet(path).withColumn(BUCKET, bucket_of(KEY, buckets))
         overwrite_buckets(spark, stored, path, whole=True)
 
 
-def prepare_load(spark: SparkSession, path: str, buckets: int, key: str = "company_id") -> int:
+def prepare_load(spark: SparkSession, path: str, buckets: int) -> int:
     """Finish a stopped write, double the buckets of a table that has outgrown them, and return their number."""
     finish_interrupted_write(spark, path)
     stored = bucket_count(spark, path)
@@ -126,7 +165,7 @@ def prepare_load(spark: SparkSession, path: str, buckets: int, key: str = "compa
     wanted, size = stored, fs.getContentSummary(folder).getLength()
     while size > wanted * BUCKET_BYTES:
         wanted *= 2
-    deal_anew(spark, path, wanted, key)
+    deal_anew(spark, path, wanted)
     return wanted
 
 
@@ -137,7 +176,7 @@ def _empty_buckets(spark: SparkSession, path: str, buckets: list[int], schema: T
         nothing.write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
 
 
-def replace_companies(spark: SparkSession, path: str, batch: DataFrame, key: str = "company_id",
+def replace_companies(spark: SparkSession, path: str, batch: DataFrame,
                       buckets: int = DEFAULT_BUCKETS, companies: DataFrame | None = None) -> None:
     """Replace every stored row of each company in ``batch`` with the batch rows.
 
@@ -146,17 +185,17 @@ def replace_companies(spark: SparkSession, path: str, batch: DataFrame, key: str
     ``companies`` names the companies to replace where some may have no row in
     the batch: those lose theirs.  It must then name every company of the batch.
     """
-    buckets = prepare_load(spark, path, buckets, key)
-    batch = batch.withColumn(BUCKET, bucket_of(key, buckets))
+    buckets = prepare_load(spark, path, buckets)
+    batch = batch.withColumn(BUCKET, bucket_of(KEY, buckets))
     cols = batch.columns
     if not path_exists(spark, path):
-        batch.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        _write_buckets(batch.hint("rebalance", BUCKET), path, buckets)
         return
     batch = materialize(batch)
-    keys = (batch if companies is None else companies).select(key).distinct()
-    touched = [r[0] for r in keys.select(bucket_of(key, buckets)).distinct().collect()]
+    keys = (batch if companies is None else companies).select(KEY).distinct()
+    touched = [r[0] for r in keys.select(bucket_of(KEY, buckets)).distinct().collect()]
     stored = read_stored(spark, path, batch.schema).where(F.col(BUCKET).isin(touched)).select(*cols)
-    kept = stored.join(keys, key, "left_anti").select(*cols)
+    kept = stored.join(keys, KEY, "left_anti").select(*cols)
     merged = kept.unionByName(batch)
     emptied = []
     if companies is not None:
@@ -168,15 +207,14 @@ def replace_companies(spark: SparkSession, path: str, batch: DataFrame, key: str
 
 
 def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-                  version: Column, buckets: int = DEFAULT_BUCKETS,
-                  bucket_key: str = "company_id") -> list[int]:
+                  version: Column, buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Upsert rows by ``keys``, keeping per key the row with the greatest ``version``.
 
     Re-applying a batch, or applying batches in any order, gives the same
     table, because the merge is a per-key maximum.  Returns the touched buckets.
     """
-    buckets = prepare_load(spark, path, buckets, bucket_key)
-    batch = materialize(batch.withColumn(BUCKET, bucket_of(bucket_key, buckets)))
+    buckets = prepare_load(spark, path, buckets)
+    batch = materialize(batch.withColumn(BUCKET, bucket_of(KEY, buckets)))
     cols = batch.columns
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
     if not touched:

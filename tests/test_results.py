@@ -6,7 +6,7 @@ from finpanel.functions.numeric import halfup_decimal
 from finpanel.operators.assumptions import COST_LINES, margin_driver
 from finpanel.operators.ratios import ratio_panel, sales_fill, sales_gaps
 from finpanel.plans import jobs
-from finpanel.sources import star
+from finpanel.sources import star, store
 from finpanel.sources.statements import PANEL_SCHEMA
 
 
@@ -71,3 +71,25 @@ def test_facts_are_in_the_star_or_rejected(spark, tmp_path):
     assert set(stored) == {1, 2} and stored[1]["sales"] is None and float(stored[1]["tax"]) == huge - 0.01
     assert load(rows[:1]) == first
     assert load([{"company_id": 1, "year": 2020, "sales": 5.0}]) == {k: v for k, v in first.items() if k[1] == 2}
+
+
+def test_the_star_joins_without_a_shuffle(spark, tmp_path, monkeypatch):
+    """Tables are read and joined bucket by bucket, also after a reload and after one has outgrown its buckets."""
+    companies = spark.createDataFrame([(c, "T", f"N{c}", None) for c in range(40)],
+                                      "company_id long, ticker string, company_name string, sector_code string")
+    rows = [{"company_id": c, "year": y, "sales": float(c), "debt": float(y)} for c in range(40) for y in (2020, 2021)]
+    root = str(tmp_path / "it's a star")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch in (rows, [{**rows[6], "sales": 7.0}]):
+            star.load_star(spark, root, ratio_panel(panel(spark, batch)), companies, buckets=4)
+            report = star.peer_report(star.star_report(star.read_star(spark, root)))
+            plan = report._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+            monkeypatch.setattr(store, "BUCKET_BYTES", 6000)
+        found = {(r["company_id"], r["fiscal_year"]): (r["company_name"], float(r["debt"])) for r in report.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert store.bucket_count(spark, f"{root}/companies") == store.bucket_count(spark, f"{root}/ratios") > 4
+    assert found == {(r["company_id"], r["year"]): (f"N{r['company_id']}", r["debt"]) for r in rows
+                     if r["company_id"] != 3 or r["year"] == 2020}
