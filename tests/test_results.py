@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from finpanel.functions.numeric import halfup_decimal
 from finpanel.operators.assumptions import COST_LINES, margin_driver
 from finpanel.operators.ratios import ratio_panel, sales_fill, sales_gaps
+from finpanel.operators.trends import era_summary
 from finpanel.plans import jobs
 from finpanel.sources import star, store
 from finpanel.sources.statements import PANEL_SCHEMA
@@ -44,6 +47,19 @@ def test_values_beyond_a_decimal_become_null(spark):
     assert [str(r[0]) for r in df.select(halfup_decimal("v", 10, 4)).collect()] == ["None", "1.0001", "None"]
 
 
+def almost_no_ebitda(spark):
+    """Costs that leave nothing but a rounding error, so that leverage has more digits than a long."""
+    costs = dict.fromkeys((*COST_LINES, "change_in_inventory"), 0.0) | {"raw_material_cost": 0.1, "power_fuel": 0.2}
+    return ratio_panel(panel(spark, [{"company_id": 1, "year": y, "sales": 0.3, "debt": 5000.0} | costs for y in (2018, 2019)]))
+
+
+def test_era_means_of_extreme_leverage(spark):
+    enriched = almost_no_ebitda(spark)
+    leverage = enriched.first()["debt_to_ebitda"]
+    assert abs(leverage) > 2 ** 63 / 1e4
+    assert [(r.years, r.debt_to_ebitda / leverage) for r in era_summary(enriched).collect()] == [(2, pytest.approx(1))]
+
+
 def test_companies_without_first_sales_are_reported(spark):
     rows = [{"company_id": c, "year": y, "sales": s} for c, y, s in (
         (1, 2020, None), (1, 2021, 5.0), (2, 2020, 3.0), (2, 2021, None))]
