@@ -7,7 +7,7 @@ import pytest
 from finpanel.functions.numeric import halfup_decimal
 from finpanel.operators.assumptions import COST_LINES, margin_driver
 from finpanel.operators.ratios import ratio_panel, sales_fill, sales_gaps
-from finpanel.operators.trends import era_summary
+from finpanel.operators.trends import era_summary, ratio_summary
 from finpanel.plans import jobs
 from finpanel.sources import star, store
 from finpanel.sources.statements import PANEL_SCHEMA
@@ -60,6 +60,13 @@ def test_era_means_of_extreme_leverage(spark):
     assert [(r.years, r.debt_to_ebitda / leverage) for r in era_summary(enriched).collect()] == [(2, pytest.approx(1))]
 
 
+def test_extreme_leverage_is_published(spark, tmp_path):
+    enriched = almost_no_ebitda(spark)
+    summaries = {"ratio_summary": ratio_summary(enriched), "era_summary": era_summary(enriched)}
+    assert [tuple(r) for r in jobs.publish_results(spark, summaries, str(tmp_path)).collect()] == [
+        ("ratio_summary", 1), ("era_summary", 1)]
+
+
 def test_companies_without_first_sales_are_reported(spark):
     rows = [{"company_id": c, "year": y, "sales": s} for c, y, s in (
         (1, 2020, None), (1, 2021, 5.0), (2, 2020, 3.0), (2, 2021, None))]
