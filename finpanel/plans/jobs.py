@@ -18,7 +18,7 @@ from finpanel.operators import assumptions, quality, ratios, valuation
 from finpanel.operators.valuation import PREFLIGHT_CHECKS
 from finpanel.plans.pipeline import Pipeline
 from finpanel.session import materialize
-from finpanel.sources.statements import PANEL_SCHEMA, statement_panel, statement_quarantine
+from finpanel.sources.statements import PANEL_SCHEMA, join_companies, statement_panel, statement_quarantine
 from finpanel.sources.store import finish_interrupted_write, path_exists, read_stored, replace_companies
 from finpanel.sources.tables import scan_csv, scan_optional, write_csv
 
@@ -174,7 +174,7 @@ def refresh_valuations(spark: SparkSession, table_path: str, report_path: str, l
     again changes no value.
     """
     concerned = materialize(new_lines.select("company_id").distinct())
-    valued = materialize(Pipeline(lines.join(concerned, "company_id", "left_semi"), market_inputs).valuation)
+    valued = materialize(Pipeline(join_companies(lines, concerned, "left_semi"), market_inputs).valuation)
     finish_interrupted_write(spark, table_path)
     stored = read_stored(spark, table_path, valued.schema) if path_exists(spark, table_path) else valued.limit(0)
     before, after = F.col("value_before"), F.col("value_after")
