@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.numeric import rnd
 from finpanel.operators import assumptions, ratios, valuation
+from finpanel.session import materialize
 
 WINDOWS = {"none": (), "2020-2021": (2020, 2021), "2020-2022": (2020, 2021, 2022)}
 USUAL = "2020-2021"
@@ -37,6 +38,7 @@ def shock_window_values(panel: DataFrame, market_inputs: DataFrame, windows: Map
             "company_id", F.lit(window).alias("window"), "years_left", "growth_base", "margin_base", "passed",
             *(f"value_{s}" for s in valuation.SCENARIOS))
 
-    every = reduce(DataFrame.unionByName, map(valued, windows))
-    same = valued(usual).select("company_id", c("value_base").alias("_usual"))
-    return every.join(same, "company_id").withColumn("base_gap", rnd(c("value_base") - c("_usual"), 2)).drop("_usual")
+    usual_value = F.max(F.when(c("window") == usual, c("value_base"))).over(ratios.by_company())
+    # Each window is stored by itself: in one plan, a task would hold the sorted rows of every window's steps at once.
+    every = reduce(DataFrame.unionByName, (materialize(valued(window)) for window in windows))
+    return every.withColumn("base_gap", rnd(c("value_base") - usual_value, 2))

@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
+from finpanel.operators.shock_windows import shock_window_values
+from finpanel.plans.pipeline import Pipeline
 from finpanel.sources.statements import LINE_SCHEMA, join_companies
 
 
@@ -25,3 +27,8 @@ def test_lines_of_a_large_company_are_not_sorted_for_a_join(spark):
     got = join_companies(lines(spark), one, "left_semi")
     assert "SortMergeJoin" not in plan(got) and "ShuffledHashJoin" in plan(got)
     assert sorted(r["upload_id"] for r in got.collect()) == [0, 1, 2] and "part" not in got.columns
+
+
+def test_each_window_is_valued_by_itself(spark, data_dir):
+    p = Pipeline.from_root(spark, f"{data_dir}/sf0.001")
+    assert plan(shock_window_values(p.panel, p.market_inputs)).count("Window [") == 1
