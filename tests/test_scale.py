@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from finpanel.operators.shock_windows import shock_window_values
 from finpanel.plans.pipeline import Pipeline
+from finpanel.operators.history import known_cells
 from finpanel.sources.statements import LINE_SCHEMA, join_companies
 
 
@@ -32,3 +33,10 @@ def test_lines_of_a_large_company_are_not_sorted_for_a_join(spark):
 def test_each_window_is_valued_by_itself(spark, data_dir):
     p = Pipeline.from_root(spark, f"{data_dir}/sf0.001")
     assert plan(shock_window_values(p.panel, p.market_inputs)).count("Window [") == 1
+
+
+def test_lines_meet_snapshots_unsorted(spark):
+    snapshots = spark.createDataFrame([(1, dt.datetime(2025, 2, 1)), (1, dt.datetime(2025, 3, 1))], "company_id long, as_of timestamp")
+    cells = known_cells(lines(spark), snapshots)
+    assert "ShuffledHashJoin" in plan(cells)
+    assert [(r["company_id"], r["value"]) for r in cells.collect()] == [(1, 5.0), (1, 5.0)]
