@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from finpanel.operators.shock_windows import shock_window_values
 from finpanel.plans.pipeline import Pipeline
 from finpanel.operators.history import known_cells
-from finpanel.sources.statements import LINE_SCHEMA, join_companies
+from finpanel.sources.statements import LINE_SCHEMA, join_companies, statement_versions
 
 
 def plan(df: DataFrame) -> str:
@@ -40,3 +40,9 @@ def test_lines_meet_snapshots_unsorted(spark):
     cells = known_cells(lines(spark), snapshots)
     assert "ShuffledHashJoin" in plan(cells)
     assert [(r["company_id"], r["value"]) for r in cells.collect()] == [(1, 5.0), (1, 5.0)]
+
+
+def test_versions_take_one_shuffle(spark):
+    versions = statement_versions(lines(spark))
+    assert plan(versions).count("Exchange hashpartitioning") == 1
+    assert sorted((r["company_id"], r["version"]) for r in versions.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
