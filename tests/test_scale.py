@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from finpanel.operators.shock_windows import shock_window_values
 from finpanel.plans.pipeline import Pipeline
+from finpanel.operators.bootstrap import bootstrap_summary, bootstrap_values
 from finpanel.operators.history import known_cells
 from finpanel.sources.statements import LINE_SCHEMA, join_companies, statement_versions
 
@@ -46,3 +47,12 @@ def test_versions_take_one_shuffle(spark):
     versions = statement_versions(lines(spark))
     assert plan(versions).count("Exchange hashpartitioning") == 1
     assert sorted((r["company_id"], r["version"]) for r in versions.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+
+
+def test_draws_are_summarised_where_they_are_made(spark):
+    rates = dict.fromkeys(("wacc", "tg", "dep_pct", "capex_pct", "tax_rate", "sales0", "nwc0", "debt0", "cash0", "shares0"), 5.0)
+    inputs = spark.createDataFrame([(1, *rates.values())], ["company_id", *rates])
+    pool = spark.createDataFrame([(1, 2019, 3.0, 9.0)], ["company_id", "year", "growth_pct", "margin_pct"])
+    draws = bootstrap_values(pool, inputs, n_draws=600)
+    assert plan(bootstrap_summary(draws)).count("Exchange") == plan(draws).count("Exchange")
+    assert bootstrap_summary(draws).first()["n"] == 600
