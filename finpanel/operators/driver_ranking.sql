@@ -116,10 +116,10 @@ SELECT *, wacc_pct / 100 AS w, tg_pct / 100 AS g_t, dep_pct / 100 AS dep,
        capex_pct / 100 AS capexr, tax_pct / 100 AS taxr, g_pct / 100 AS g, m_pct / 100 AS m
 FROM (SELECT *, w_bp / 100.0 AS wacc_pct, t_bp / 100.0 AS tg_pct, g_bp / 100.0 AS g_pct,
         m_bp / 100.0 AS m_pct
- FROM (WITH bp AS (SELECT *, CAST(round_even(wacc * 100, 0) AS BIGINT) AS w,
-                          CAST(round_even(tg * 100, 0) AS BIGINT) AS t,
-                          CAST(round_even(growth_base * 100, 0) AS BIGINT) AS g,
-                          CAST(round_even(margin_base * 100, 0) AS BIGINT) AS m
+ FROM (WITH bp AS (SELECT *, round_even(wacc * 100, 0) AS w,
+                          round_even(tg * 100, 0) AS t,
+                          round_even(growth_base * 100, 0) AS g,
+                          round_even(margin_base * 100, 0) AS m
                    FROM valuation_inputs)
        SELECT company_id, 'base' AS case_name, w AS w_bp, t AS t_bp, g AS g_bp, m AS m_bp, sales0, nwc0, debt0, cash0, shares0, dep_pct, capex_pct, tax_rate AS tax_pct FROM bp
        UNION ALL

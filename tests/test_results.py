@@ -7,6 +7,7 @@ import pytest
 from finpanel.functions.numeric import halfup_decimal
 from finpanel.operators.assumptions import COST_LINES, margin_driver
 from finpanel.operators.ratios import ratio_panel, sales_fill, sales_gaps
+from finpanel.operators.sensitivity import driver_ranking, growth_margin_grid, wacc_growth_grid
 from finpanel.operators.trends import era_summary, ratio_summary
 from finpanel.plans import jobs
 from finpanel.sources import star, store
@@ -67,6 +68,20 @@ def test_extreme_leverage_is_published(spark, tmp_path):
         ("ratio_summary", 1), ("era_summary", 1)]
 
 
+def test_extreme_capital_costs_are_published(spark, tmp_path):
+    """Equity and debt that cancel out but for a rounding error give a cost of capital with more digits than a long."""
+    equity, debt = -0.3 + 0.1, 0.2
+    rates = {"wacc": debt / (equity + debt) * 60, "tg": 4.0, "growth_base": 8.0, "margin_base": 20.0, "dep_pct": 3.0, "capex_pct": 5.0,
+             "tax_rate": 25.0, "sales0": 100.0, "nwc0": 10.0, "debt0": 0.2, "cash0": 1.0, "shares0": 1e6}
+    assert rates["wacc"] * 100 > 2 ** 63
+    inputs = spark.createDataFrame([(1, *rates.values())], ["company_id", *rates])
+    margins = spark.createDataFrame([(1, 10.0, 30.0)], "company_id long, margin_min double, margin_max double")
+    tables = {"wacc_growth_grid": wacc_growth_grid(inputs), "growth_margin_grid": growth_margin_grid(inputs, margins),
+              "driver_ranking": driver_ranking(inputs)}
+    assert [tuple(r) for r in jobs.publish_results(spark, tables, str(tmp_path)).collect()] == [
+        ("wacc_growth_grid", 25), ("growth_margin_grid", 25), ("driver_ranking", 4)]
+
+
 def test_companies_without_first_sales_are_reported(spark):
     rows = [{"company_id": c, "year": y, "sales": s} for c, y, s in (
         (1, 2020, None), (1, 2021, 5.0), (2, 2020, 3.0), (2, 2021, None))]
