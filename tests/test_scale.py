@@ -10,7 +10,7 @@ from finpanel.operators.shock_windows import shock_window_values
 from finpanel.plans.pipeline import Pipeline
 from finpanel.operators.bootstrap import bootstrap_summary, bootstrap_values
 from finpanel.operators.history import known_cells
-from finpanel.sources.statements import LINE_SCHEMA, join_companies, statement_versions
+from finpanel.sources.statements import LINE_SCHEMA, join_companies, statement_cells, statement_panel, statement_versions
 
 
 def plan(df: DataFrame) -> str:
@@ -49,6 +49,22 @@ def test_versions_take_one_shuffle(spark):
     assert sorted((r["company_id"], r["version"]) for r in versions.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
 
 
+def test_cells_are_not_sorted_by_company_first(spark):
+    panel = statement_panel(lines(spark))
+    assert "Sort [" in plan(panel) and "Sort [company_id" not in plan(panel)
+    assert sorted((r["company_id"], r["sales"]) for r in panel.collect()) == [(1, 5.0), (2, 5.0)]
+
+
+def test_labels_and_numbers_with_edge_space_still_count(spark):
+    day = dt.datetime(2025, 1, 1)
+    # Made-up cell texts; only the first five are plain numbers.
+    texts = ["5", " 5", "5\n", "\u00a05e0", "+5.0", ".5", "5.", "5d", "NaN", "(5)", None]
+    labels = ["sales", " Sales", "PBT", "\u00a0ebt "]
+    made = spark.createDataFrame([(1, 1, "f", day, label, day, text) for label in labels for text in texts], LINE_SCHEMA)
+    got = [(r["metric"], r["value"]) for r in statement_cells(made).collect()]
+    assert got == [(metric, value) for metric in ("sales", "sales", "ebt", "ebt") for value in [5.0] * 5 + [None] * 6]
+
+
 def test_draws_are_summarised_where_they_are_made(spark):
     rates = dict.fromkeys(("wacc", "tg", "dep_pct", "capex_pct", "tax_rate", "sales0", "nwc0", "debt0", "cash0", "shares0"), 5.0)
     inputs = spark.createDataFrame([(1, *rates.values())], ["company_id", *rates])
