@@ -65,10 +65,26 @@ def test_labels_and_numbers_with_edge_space_still_count(spark):
     assert got == [(metric, value) for metric in ("sales", "sales", "ebt", "ebt") for value in [5.0] * 5 + [None] * 6]
 
 
-def test_draws_are_summarised_where_they_are_made(spark):
+def made_up_draws(spark, companies: int = 1, n_draws: int = 600) -> DataFrame:
     rates = dict.fromkeys(("wacc", "tg", "dep_pct", "capex_pct", "tax_rate", "sales0", "nwc0", "debt0", "cash0", "shares0"), 5.0)
-    inputs = spark.createDataFrame([(1, *rates.values())], ["company_id", *rates])
-    pool = spark.createDataFrame([(1, 2019, 3.0, 9.0)], ["company_id", "year", "growth_pct", "margin_pct"])
-    draws = bootstrap_values(pool, inputs, n_draws=600)
+    rates["wacc"] = 9.0
+    inputs = spark.createDataFrame([(i, *rates.values()) for i in range(companies)], ["company_id", *rates])
+    pool = spark.createDataFrame([(i, year, year - 2010.0, 9.0) for i in range(companies) for year in (2017, 2018, 2019)],
+                                 ["company_id", "year", "growth_pct", "margin_pct"])
+    return bootstrap_values(pool, inputs, n_draws=n_draws)
+
+
+def test_draws_are_summarised_where_they_are_made(spark):
+    draws = made_up_draws(spark)
     assert plan(bootstrap_summary(draws)).count("Exchange") == plan(draws).count("Exchange")
     assert bootstrap_summary(draws).first()["n"] == 600
+
+
+def test_discount_factors_are_worked_out_before_the_draws(spark):
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        per_draw, once = plan(made_up_draws(spark)).split("Generate explode", 1)
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert "POWER(" in once and "POWER(" not in per_draw
