@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from finpanel.operators.shock_windows import shock_window_values
 from finpanel.plans.pipeline import Pipeline
 from finpanel.operators.bootstrap import bootstrap_summary, bootstrap_values
 from finpanel.operators.history import known_cells
+from finpanel.operators import bootstrap
 from finpanel.sources.statements import LINE_SCHEMA, join_companies, statement_cells, statement_panel, statement_versions
 
 
@@ -88,3 +90,18 @@ def test_discount_factors_are_worked_out_before_the_draws(spark):
     finally:
         spark.conf.set("spark.sql.debug.maxToStringFields", shown)
     assert "POWER(" in once and "POWER(" not in per_draw
+
+
+def test_few_companies_are_summarised_by_one_task(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "COMPANIES_PER_TASK", 2)
+    assert made_up_draws(spark, companies=60, n_draws=1).rdd.getNumPartitions() > 30
+
+
+def test_percentiles_come_from_one_sort(spark):
+    values = spark.createDataFrame([(1, v) for v in (4.0, None, -1.5, 4.0, 10.25, 3.0)] + [(2, 7.0), (3, None)],
+                                   "company_id long, value_per_share double")
+    summary = bootstrap_summary(values)
+    assert "percentile(" not in plan(summary)
+    want = values.groupBy("company_id").agg(F.percentile("value_per_share", [0.05, 0.25, 0.5, 0.75, 0.95]).alias("q"))
+    expected = {r["company_id"]: r["q"] or [None] * 5 for r in want.collect()}
+    assert {r["company_id"]: [r[q] for q in ("p5", "p25", "p50", "p75", "p95")] for r in summary.collect()} == expected
