@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from finpanel.operators.shock_windows import shock_window_values
 from finpanel.plans.pipeline import Pipeline
 from finpanel.operators.bootstrap import bootstrap_summary, bootstrap_values
-from finpanel.operators.history import known_cells
+from finpanel.operators.history import in_parts, known_cells
 from finpanel.operators import bootstrap
 from finpanel.sources.statements import LINE_SCHEMA, join_companies, statement_cells, statement_panel, statement_versions
 
@@ -45,6 +45,13 @@ def test_lines_meet_snapshots_unsorted(spark):
     assert [(r["company_id"], r["value"]) for r in cells.collect()] == [(1, 5.0), (1, 5.0)]
 
 
+def test_assumptions_at_snapshots_come_from_small_parts(spark):
+    panel = spark.range(400).selectExpr("id % 100 as company_id", "id div 100 as year")
+    parts = [[r["company_id"] for r in part] for part in in_parts(panel, rows=10).rdd.glom().collect()]
+    assert len(parts) == 40 and max(map(len, parts)) < 60
+    assert sum(len(set(part)) for part in parts) == 100 and sum(map(len, parts)) == 400
+
+
 def test_versions_take_one_shuffle(spark):
     versions = statement_versions(lines(spark))
     assert plan(versions).count("Exchange hashpartitioning") == 1
