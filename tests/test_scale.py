@@ -11,6 +11,7 @@ from finpanel.operators.shock_windows import shock_window_values
 from finpanel.plans.pipeline import Pipeline
 from finpanel.operators.bootstrap import bootstrap_summary, bootstrap_values
 from finpanel.operators.history import in_parts, known_cells
+from finpanel.operators.quality import bootstrap_check
 from finpanel.operators import bootstrap
 from finpanel.sources.statements import LINE_SCHEMA, join_companies, statement_cells, statement_panel, statement_versions
 
@@ -89,6 +90,13 @@ def test_draws_are_summarised_where_they_are_made(spark):
     assert bootstrap_summary(draws).first()["n"] == 600
 
 
+def test_summary_and_its_check_share_the_draws(spark, data_dir):
+    p = Pipeline.from_root(spark, f"{data_dir}/sf0.001", n_draws=300)
+    assert plan(p.bootstrap_check).count("Generate explode") == plan(p.bootstrap_values).count("Generate explode")
+    again = bootstrap_check(p.bootstrap_values, p.bootstrap_summary)
+    assert sorted(p.bootstrap_check.collect()) == sorted(again.collect()) != []
+
+
 def test_discount_factors_are_worked_out_before_the_draws(spark):
     shown = spark.conf.get("spark.sql.debug.maxToStringFields")
     spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
