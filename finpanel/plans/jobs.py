@@ -133,15 +133,16 @@ def valuation_run(p: Pipeline, root: str, stored_locked_path: str | None = None)
     base = root.rstrip("/")
     ratio_panel = write_table(p.ratio_panel, f"{base}/ratio_panel")
     locked = write_table(p.locked, f"{base}/locked_assumptions")
-    preflight = write_table(p.preflight, f"{base}/preflight_gate")
-    valuation = write_table(p.valuation, f"{base}/dcf_valuation")
+    # The gates read the stored assumptions: deriving them takes several passes over the panel.
+    preflight = write_table(valuation.preflight_gate(locked), f"{base}/preflight_gate")
+    valued = write_table(p.valuation, f"{base}/dcf_valuation")
     stored = stored_locked_path and scan_optional(lambda: spark.read.parquet(stored_locked_path), stored_locked_path)
     write_table(p.integrity_checks(stored or locked),
                 f"{base}/integrity_checks")
     c = F.col
     failed = preflight.groupBy("company_id").agg(F.count_if(~c("passed")).alias("failed_checks"))
     has_snapshot = p.resolved_inputs.select("company_id", F.lit(True).alias("_snap"))
-    values = valuation.groupBy("company_id").agg(*[
+    values = valued.groupBy("company_id").agg(*[
         F.rint(F.max(F.when(c("scenario") == s, c("value_per_share"))) * 100).alias(f"_{s}")
         for s in ("bear", "base", "bull")])
     companies = ratio_panel.select("company_id").distinct()
@@ -151,11 +152,11 @@ def valuation_run(p: Pipeline, root: str, stored_locked_path: str | None = None)
               .when(F.coalesce(c("failed_checks"), F.lit(len(PREFLIGHT_CHECKS))) > 0,
                     F.lit("held_back"))
               .otherwise(F.lit("valued")))
-    valued = status == "valued"
+    has_value = status == "valued"
     return df.select(
         "company_id", status.alias("status"),
         F.coalesce(c("failed_checks"), F.lit(0)).cast("long").alias("failed_checks"),
-        *[F.when(valued, c(f"_{s}") / 100).alias(f"value_{s}") for s in ("bear", "base", "bull")])
+        *[F.when(has_value, c(f"_{s}") / 100).alias(f"value_{s}") for s in ("bear", "base", "bull")])
 
 
 def _rounded_base(values: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.operators.shock_windows import shock_window_values
+from finpanel.plans import jobs
 from finpanel.plans.pipeline import Pipeline
 from finpanel.operators.bootstrap import bootstrap_summary, bootstrap_values
 from finpanel.operators.history import in_parts, known_cells
@@ -97,6 +98,13 @@ def test_summary_and_its_check_share_the_draws(spark, data_dir):
     assert sorted(p.bootstrap_check.collect()) == sorted(again.collect()) != []
 
 
+def test_gates_of_a_run_read_the_stored_assumptions(spark, data_dir, tmp_path):
+    p = Pipeline.from_root(spark, f"{data_dir}/sf0.001", n_draws=10)
+    jobs.valuation_run(p, str(tmp_path))
+    assert "preflight" not in vars(p), "the assumptions were derived again"
+    assert sorted(spark.read.parquet(f"{tmp_path}/preflight_gate").collect()) == sorted(p.preflight.collect()) != []
+
+
 def test_discount_factors_are_worked_out_before_the_draws(spark):
     shown = spark.conf.get("spark.sql.debug.maxToStringFields")
     spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
